@@ -79,7 +79,12 @@ def _pair_means(days: DataFrame, key: Column) -> DataFrame:
 
 def user_daily_means(activity: DataFrame, sleep: DataFrame) -> DataFrame:
     """Each user's mean steps, calories and sleep over matched user-day pairs."""
-    return _pair_means(matched_days(activity, sleep), F.col("Id").alias("dailyactivityid"))
+    return means_from_days(matched_days(activity, sleep))
+
+
+def means_from_days(days: DataFrame) -> DataFrame:
+    """``user_daily_means`` from per-user-day sums shaped like ``matched_days``."""
+    return _pair_means(days, F.col("Id").alias("dailyactivityid"))
 
 
 _PAIRS_CTE = f"""{CLEAN_ACTIVITY_CTE}, {CLEAN_SLEEP_CTE},
@@ -103,10 +108,12 @@ def user_activity_level(activity: DataFrame, sleep: DataFrame, gapfree: bool = F
     9999, or NULL is 'very active'); ``gapfree`` uses half-open bands and
     leaves a NULL mean unlabelled.
     """
+    return _with_level(user_daily_means(activity, sleep), gapfree)
+
+
+def _with_level(means: DataFrame, gapfree: bool) -> DataFrame:
     label = activity_level_gapfree if gapfree else activity_level
-    return user_daily_means(activity, sleep).withColumn(
-        "classifications", label(F.col("mean_daily_steps"))
-    )
+    return means.withColumn("classifications", label(F.col("mean_daily_steps")))
 
 
 _LEVEL_SQL = """CASE WHEN mean_daily_steps < 5000 THEN 'sedentary'
@@ -125,7 +132,12 @@ def activity_level_share(activity: DataFrame, sleep: DataFrame, gapfree: bool =
     Levels with no users give no row; with ``gapfree``, users without a mean
     are left out of both the count and the total.
     """
-    levels = user_activity_level(activity, sleep, gapfree).where(F.col("classifications").isNotNull())
+    return level_share_from_days(matched_days(activity, sleep), gapfree)
+
+
+def level_share_from_days(days: DataFrame, gapfree: bool = False) -> DataFrame:
+    """``activity_level_share`` from per-user-day sums shaped like ``matched_days``."""
+    levels = _with_level(means_from_days(days), gapfree).where(F.col("classifications").isNotNull())
     counts = levels.groupBy("classifications").agg(F.count(F.lit(1)).alias("total"))
     return share_of_total(counts, "total", "percentage").withColumn(
         "percentage", round_percent(F.col("percentage"))

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearlytics.operators.cleaning import (
+    CLEAN_ACTIVITY_CTE,
+    CLEAN_HOURLY_CTE,
+    CLEAN_SLEEP_CTE,
     clean_daily_activity,
     clean_hourly_steps,
     clean_sleep_records,
@@ -102,3 +105,24 @@ def clean_tables(
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+LOAD_TRACKER_EXPORTS_SQL = """
+SELECT 'dailyactivity_merged' AS table_name, COUNT(*)::BIGINT AS rows FROM dailyactivity_merged
+UNION ALL SELECT 'hourlysteps_merged', COUNT(*)::BIGINT FROM hourlysteps_merged
+UNION ALL SELECT 'sleepday_merged', COUNT(*)::BIGINT FROM sleepday_merged
+"""
+
+
+CLEAN_TABLES_SQL = f"""
+WITH {CLEAN_ACTIVITY_CTE}, {CLEAN_HOURLY_CTE}, {CLEAN_SLEEP_CTE}
+SELECT 'daily_activity' AS table_name, (SELECT COUNT(*) FROM dailyactivity_merged)::BIGINT AS rows_in,
+  COUNT(*)::BIGINT AS rows_out, COUNT(DISTINCT Id)::BIGINT AS users,
+  COUNT(*) FILTER (WHERE Date IS NULL)::BIGINT AS null_dates FROM daily_activity
+UNION ALL
+SELECT 'hourly_steps', (SELECT COUNT(*) FROM hourlysteps_merged)::BIGINT, COUNT(*)::BIGINT,
+  COUNT(DISTINCT Id)::BIGINT, COUNT(*) FILTER (WHERE Date_time IS NULL)::BIGINT FROM hourly_steps
+UNION ALL
+SELECT 'dailysleep_records', (SELECT COUNT(*) FROM sleepday_merged)::BIGINT, COUNT(*)::BIGINT,
+  COUNT(DISTINCT Id)::BIGINT, COUNT(*) FILTER (WHERE Date IS NULL)::BIGINT FROM dailysleep_records
+"""

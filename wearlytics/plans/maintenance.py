@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlytics.operators.cleaning import clean_sleep_records
+from wearlytics.operators.cleaning import CLEAN_HOURLY_CTE, clean_sleep_records
 from wearlytics.schemas import SLEEP_KEY
 
 # ---------------------------------------------------------------- upsert
@@ -112,3 +112,9 @@ def export_hourly_by_date(spark: SparkSession, hourly: DataFrame, path: str) ->
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.col("Date").cast("date"), "rows")
     )
+
+
+EXPORT_HOURLY_BY_DATE_SQL = f"""
+WITH {CLEAN_HOURLY_CTE}
+SELECT CAST(Date_time AS DATE) AS Date, COUNT(*)::BIGINT AS rows FROM hourly_steps GROUP BY 1
+"""

@@ -18,6 +18,7 @@ from wearlytics.plans import maintenance
 from wearlytics.schemas import RAW_ACTIVITY, RAW_HOURLY, RAW_SLEEP, RAW_TABLES
 from wearlytics.session import run_dir
 from wearlytics.sources.exports import raw_table, raw_tables
+from wearlytics.streaming import jobs as streaming
 
 
 def _activity(spark: SparkSession, d: str) -> DataFrame:
@@ -264,3 +265,52 @@ def approx_distinct_users(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_daily_steps_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return approx.approx_daily_steps_quantiles(_activity(spark, d))
+
+
+# ---------------------------------------------------------------- streaming
+# Each drains the export files present in ``d`` through the streaming job
+# (as a scheduled run would) and returns the table or result it keeps.
+
+
+def _stream_source(spark: SparkSession, d: str, table: str) -> DataFrame:
+    return streaming.read_export_stream(spark, d, table, file_filter=f"{table}.parquet")
+
+
+def stream_hourly_ingest(spark: SparkSession, d: str) -> DataFrame:
+    out = run_dir(spark, "stream_hourly_ingest")
+    streaming.run_to_end(streaming.stream_hourly_ingest(_stream_source(spark, d, RAW_HOURLY), out))
+    return spark.read.parquet(f"{out}/hourly_steps")
+
+
+def stream_sleep_dedup(spark: SparkSession, d: str) -> DataFrame:
+    out = run_dir(spark, "stream_sleep_dedup")
+    streaming.run_to_end(streaming.stream_sleep_dedup(_stream_source(spark, d, RAW_SLEEP), out))
+    return spark.read.parquet(f"{out}/dailysleep_records")
+
+
+def stream_usage_tiers(spark: SparkSession, d: str) -> DataFrame:
+    out = run_dir(spark, "stream_usage_tiers")
+    streaming.run_to_end(streaming.stream_usage_tiers(_stream_source(spark, d, RAW_SLEEP), out))
+    return streaming.current_usage_tiers(spark, out)
+
+
+def stream_daily_steps(spark: SparkSession, d: str) -> DataFrame:
+    out = run_dir(spark, "stream_daily_steps")
+    streaming.run_to_end(streaming.stream_daily_steps(_stream_source(spark, d, RAW_HOURLY), out))
+    return streaming.current_daily_steps(spark, out)
+
+
+def stream_time_of_day_profile(spark: SparkSession, d: str) -> DataFrame:
+    out = run_dir(spark, "stream_time_of_day_profile")
+    streaming.run_to_end(streaming.stream_time_of_day_profile(_stream_source(spark, d, RAW_HOURLY), out))
+    return streaming.current_time_of_day_profile(spark, out)
+
+
+def stream_activity_level_share(spark: SparkSession, d: str) -> DataFrame:
+    out = run_dir(spark, "stream_activity_level_share")
+    streaming.run_to_end(
+        streaming.stream_activity_level_share(
+            _stream_source(spark, d, RAW_ACTIVITY), _stream_source(spark, d, RAW_SLEEP), out
+        )
+    )
+    return streaming.current_activity_level_share(spark, out)
