@@ -115,7 +115,9 @@ def weekday_name(c: Column | str, missing: str | None = None) -> Column:
     no session time zone is involved. NULL input gives ``missing``.
     """
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    name = F.element_at(names, weekday_index(F.to_date(_col(c))) + 1)
+    d = F.to_date(_col(c))
+    # Guarded: looking up a NULL index does not reliably give NULL.
+    name = F.when(d.isNotNull(), F.element_at(names, weekday_index(d) + 1))
     return name if missing is None else F.coalesce(name, F.lit(missing))
 
 
