@@ -22,8 +22,8 @@ def upsert_daily_activity(current: DataFrame, later: DataFrame, order_col: str |
     Every user-day (Id, Date) the later export mentions takes the later values
     and holds one row: the last in ``order_col`` when given, otherwise a fixed
     choice among the export's rows for that day. Other user-days keep their
-    current rows. Rows with a NULL Date cannot name a day, so they are kept
-    from both sides.
+    current rows. Rows with a NULL Date cannot name a day: current ones stay
+    and later ones are added unless an identical row is already there.
     """
     cols = current.columns
     later = later.select(*cols, *([order_col] if order_col and order_col not in cols else []))
@@ -35,7 +35,11 @@ def upsert_daily_activity(current: DataFrame, later: DataFrame, order_col: str |
         .select("__row.*")
     )
     kept = current.join(latest.select("Id", "Date"), ["Id", "Date"], "left_anti")
-    undated = later.where(F.col("Date").isNull()).select(*cols)
+    # Undated rows cannot replace anything; one copy of each new one is added,
+    # so merging the same export twice changes nothing.
+    undated = later.where(F.col("Date").isNull()).select(*cols).dropDuplicates()
+    known = current.where(F.col("Date").isNull()).select(*cols)
+    undated = undated.join(known, [undated[c].eqNullSafe(known[c]) for c in cols], "left_anti")
     return kept.select(*cols).unionByName(latest.select(*cols)).unionByName(undated)
 
 
