@@ -90,19 +90,14 @@ def clean_tables(
     source = {DAILY_ACTIVITY: activity, HOURLY_STEPS: hourly, DAILY_SLEEP: sleep}
     out = None
     for name in (DAILY_ACTIVITY, HOURLY_STEPS, DAILY_SLEEP):
-        rows_in = source[name].agg(F.count(F.lit(1)).alias("rows_in"))
-        stats = spark.read.parquet(written[name]).agg(
+        rows_in = source[name].agg(F.count(F.lit(1))).scalar()
+        part = spark.read.parquet(written[name]).agg(
+            F.lit(name).alias("table_name"),
+            rows_in.cast("long").alias("rows_in"),
             F.count(F.lit(1)).alias("rows_out"),
             F.count_distinct("Id").alias("users"),
             F.count_if(F.col(date_col[name]).isNull()).alias("null_dates"),
         )
-        part = spark.range(1).select(
-            F.lit(name).alias("table_name"),
-            rows_in.scalar().cast("long").alias("rows_in"),
-            stats.select("rows_out").scalar().cast("long").alias("rows_out"),
-            stats.select("users").scalar().cast("long").alias("users"),
-            stats.select("null_dates").scalar().cast("long").alias("null_dates"),
-        )
         out = part if out is None else out.unionByName(part)
     return out
 
