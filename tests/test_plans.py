@@ -52,3 +52,51 @@ def test_activity_level_share_joins_once(spark, data_dir):
     plan = _plan(q.activity_level_share(spark, os.path.join(data_dir, "sf0.001")))
     joins = plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") + plan.count("ShuffledHashJoin")
     assert joins == 1
+
+
+def test_hot_user_partition_is_split_in_the_wear_detail_join(spark):
+    """One made-up user holding a third of the activity rows: the row-level join splits its partition."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from wearlytics.operators import usage
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        act = spark.range(60000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 2000).cast("long").alias("Id"),
+            F.date_add(F.lit(dt.date(2025, 3, 1)), (F.col("id") % 28).cast("int")).alias("Date"),
+            F.lit(100).alias("TotalSteps"),
+            F.lit(1).alias("VeryActiveMinutes"),
+            F.lit(1).alias("FairlyActiveMinutes"),
+            F.lit(1).alias("LightlyActiveMinutes"),
+            F.lit(700).alias("SedentaryMinutes"),
+            F.lit(2000).alias("Calories"),
+        )
+        slp = spark.range(2000).select(
+            F.col("id").alias("Id"),
+            F.lit(dt.date(2025, 3, 1)).alias("Date"),
+            F.lit(1).alias("TotalSleepRecords"),
+            F.lit(400).alias("TotalMinutesAsleep"),
+            F.lit(420).alias("TotalTimeInBed"),
+        )
+        df = usage.wear_time_detail(act, slp)
+        assert len(df.collect()) == 60000
+        assert "SortMergeJoin(skew=true)" in _plan(df)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
