@@ -28,7 +28,7 @@ from wearlytics.operators.relational import _require, expand_rows, filter_in
 from wearlytics.schemas import SLEEP_KEY
 
 # ---------------------------------------------------------------- SQL pieces
-# DuckDB expressions equal to the Spark parsers, used by the reference SQL.
+# DuckDB expressions equal to the Spark parsers, used by the check statements below.
 _SQL_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 

@@ -229,6 +229,10 @@ def weekday_wear_profile(spark: SparkSession, d: str) -> DataFrame:
     return usage.weekday_wear_profile(_activity(spark, d))
 
 
+def sleep_efficiency(spark: SparkSession, d: str) -> DataFrame:
+    return usage.sleep_efficiency(_sleep(spark, d))
+
+
 # ---------------------------------------------------------------- findings
 
 
