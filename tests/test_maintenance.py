@@ -37,6 +37,19 @@ def test_csv_export_read_by_header_name(spark):
         read_export(spark, bad, RAW_HOURLY, fmt="csv")
 
 
+def test_csv_sleep_times_read_in_both_forms(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    path = f"{folder}/sleep.csv"
+    # Made-up sleep export with the night as text in the two forms trackers use.
+    with open(path, "w") as f:
+        f.write("Id,SleepDay,TotalSleepRecords,TotalMinutesAsleep,TotalTimeInBed\n")
+        f.write("1,4/12/2025 12:00:00 AM,1,327,346\n")
+        f.write("2,2025-04-12 00:00:00,1,300,320\n")
+        f.write("3,junk,1,300,320\n")
+    got = {r["Id"]: r["SleepDay"] for r in read_export(spark, path, RAW_SLEEP, fmt="csv").collect()}
+    assert got == {1: dt.datetime(2025, 4, 12), 2: dt.datetime(2025, 4, 12), 3: None}
+
+
 def test_load_and_clean_tables_publish_complete_tables(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="load-") + "/run"

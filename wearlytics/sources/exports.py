@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wearlytics.functions.datetimes import parse_hour_text
 from wearlytics.schemas import RAW_COLUMNS, RAW_TABLES
 
 
@@ -36,7 +37,10 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, T.DataType]], table: str
         actual = by_lower[name.lower()]
         src = df.schema[actual].dataType
         value = F.col(f"`{actual}`")
-        if src != dtype:
+        if isinstance(src, T.StringType) and isinstance(dtype, T.TimestampNTZType):
+            # Text times (as in CSV exports) come in the same forms as hour text.
+            value = parse_hour_text(value)
+        elif src != dtype:
             value = value.try_cast(dtype)
         cols.append(value.alias(name))
     extras = [F.col(f"`{c}`") for c in df.columns if c.lower() not in declared]
