@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import raw_activity, raw_sleep
+from tests.compare import assert_same_rows, spark_rows
 from wearlytics.operators import cleaning
 from wearlytics.operators.relational import change_column, delete_where, expand_rows, filter_in
+from wearlytics.schemas import RAW_HOURLY
+from wearlytics.sources.exports import raw_table
 
 T0 = dt.datetime(2025, 3, 3)
 T0_NOON = dt.datetime(2025, 3, 3, 12, 0)
@@ -114,3 +118,12 @@ def test_clean_activity_passes_extra_columns_through(spark):
     clean = cleaning.clean_daily_activity(raw)
     assert clean.columns[1] == "Date" and clean.columns[-1] == "Extra"
     assert clean.collect()[0]["Date"] == dt.date(2025, 3, 5)
+
+
+def test_split_hourly_matches_the_separate_operators(spark, data_dir):
+    raw = raw_table(spark, os.path.join(data_dir, "odd"), RAW_HOURLY)
+    clean, quarantine = cleaning.split_hourly(cleaning.with_parsed_hour(raw), raw.columns)
+    assert clean.columns == cleaning.clean_hourly_steps(raw).columns
+    assert_same_rows(spark_rows(clean), spark_rows(cleaning.clean_hourly_steps(raw)))
+    assert_same_rows(spark_rows(quarantine), spark_rows(cleaning.hourly_quarantine(raw)))
+    assert quarantine.count() > 0

@@ -124,6 +124,26 @@ def hourly_quarantine(raw: DataFrame) -> DataFrame:
     return raw.where(F.col(actual).isNotNull() & parse_hour_text(actual).isNull())
 
 
+def split_hourly(parsed: DataFrame, raw_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The clean hourly table and the quarantine, both taken from one parse.
+
+    ``parsed`` is the raw export with the parsed time added as ``__parsed``
+    (see ``with_parsed_hour``), so the hour text is read once for both
+    results rather than once per result.
+    """
+    actual = _require(parsed, "ActivityHour")
+    clean = parsed.select(
+        *[F.col("__parsed").alias("Date_time") if c == actual else F.col(c) for c in raw_columns]
+    )
+    quarantine = parsed.where(F.col(actual).isNotNull() & F.col("__parsed").isNull()).select(*raw_columns)
+    return clean, quarantine
+
+
+def with_parsed_hour(raw: DataFrame) -> DataFrame:
+    """The raw hourly export with its parsed time as an extra ``__parsed`` column."""
+    return raw.withColumn("__parsed", parse_hour_text(_require(raw, "ActivityHour")))
+
+
 def deduplicate(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """One copy of each row, comparing ``cols`` (all columns by default) with NULLs equal."""
     return df.dropDuplicates(list(cols) if cols is not None else None)

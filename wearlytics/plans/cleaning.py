@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from wearlytics.operators.cleaning import (
     clean_daily_activity,
     clean_hourly_steps,
     clean_sleep_records,
-    hourly_quarantine,
+    split_hourly,
+    with_parsed_hour,
 )
 from wearlytics.schemas import (
     DAILY_ACTIVITY,
@@ -75,14 +77,28 @@ def clean_tables(
     time and their raw text is written to a quarantine table.
     """
     activity, hourly, sleep = raw[RAW_ACTIVITY], raw[RAW_HOURLY], raw[RAW_SLEEP]
+    parsed = None
+    if strict:
+        clean_hourly = clean_hourly_steps(hourly, strict=True)
+    else:
+        # The clean hourly table and the quarantine come from one parse of the
+        # hour text, kept on the executors' disks for the two writes. A lost
+        # block is recomputed from the export, so losing an executor only
+        # costs time.
+        parsed = with_parsed_hour(hourly).persist(StorageLevel.DISK_ONLY)
+        clean_hourly, quarantine = split_hourly(parsed, hourly.columns)
     cleaned = {
         DAILY_ACTIVITY: clean_daily_activity(activity),
-        HOURLY_STEPS: clean_hourly_steps(hourly, strict=strict),
+        HOURLY_STEPS: clean_hourly,
         DAILY_SLEEP: clean_sleep_records(sleep),
     }
-    written = {name: write_table(df, f"{out_dir}/{name}") for name, df in cleaned.items()}
-    if not strict:
-        written[HOURLY_QUARANTINE] = write_table(hourly_quarantine(hourly), f"{out_dir}/{HOURLY_QUARANTINE}")
+    try:
+        written = {name: write_table(df, f"{out_dir}/{name}") for name, df in cleaned.items()}
+        if not strict:
+            written[HOURLY_QUARANTINE] = write_table(quarantine, f"{out_dir}/{HOURLY_QUARANTINE}")
+    finally:
+        if parsed is not None:
+            parsed.unpersist()
     if publish:
         publish_tables(spark, written)
 
