@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import raw_activity, raw_sleep
+from tests.builders import raw_activity, raw_hourly, raw_sleep
 from tests.compare import assert_same_rows, spark_rows
 from wearlytics.operators import cleaning
 from wearlytics.operators.relational import change_column, delete_where, expand_rows, filter_in
@@ -127,3 +127,28 @@ def test_split_hourly_matches_the_separate_operators(spark, data_dir):
     assert_same_rows(spark_rows(clean), spark_rows(cleaning.clean_hourly_steps(raw)))
     assert_same_rows(spark_rows(quarantine), spark_rows(cleaning.hourly_quarantine(raw)))
     assert quarantine.count() > 0
+
+
+def test_hourly_quarantine_report_groups_unreadable_text_by_shape(spark):
+    long_junk = "x" * 300 + "7"
+    raw = raw_hourly(
+        spark,
+        [
+            (1, "2025-03-03 07:00:00", 10),  # readable: not reported
+            (1, "3/3/2025 7:00:00 PM", 10),  # readable: not reported
+            (1, "2025-03-03T07:00", 5),
+            (2, "2025-03-04T08:00", 5),
+            (2, "2025-03-04T08:00", 5),
+            (None, "2025-03-05T09:00", 5),
+            (3, "", 1),
+            (3, None, 1),  # missing, not unreadable: not reported
+            (4, long_junk, 1),
+            (4, "13:00 Ühr", 1),
+        ],
+    )
+    got = {r["shape"]: r.asDict() for r in cleaning.hourly_quarantine_report(raw).collect()}
+    assert set(got) == {"9999-99-99a99:99", "", "a" * 300 + "9", "99:99 Üaa"}
+    iso = got["9999-99-99a99:99"]
+    assert (iso["n_rows"], iso["n_users"], iso["n_texts"], iso["example"]) == (4, 2, 3, "2025-03-03T07:00")
+    assert got["a" * 300 + "9"]["example"] == long_junk
+    assert got[""]["n_rows"] == 1

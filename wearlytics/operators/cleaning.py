@@ -124,6 +124,45 @@ def hourly_quarantine(raw: DataFrame) -> DataFrame:
     return raw.where(F.col(actual).isNotNull() & parse_hour_text(actual).isNull())
 
 
+# Characters replaced when reducing text to its shape: every ASCII digit by 9
+# and every ASCII letter by a; all other characters stay as they are.
+_DIGITS = "0123456789"
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+
+
+def text_shape(c: Column | str) -> Column:
+    """The text with digits written as 9 and letters as a, e.g. '3/4/2025 7 PM' -> '9/9/9999 9 aa'."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.translate(col, _DIGITS + _LETTERS, "9" * len(_DIGITS) + "a" * len(_LETTERS))
+
+
+def hourly_quarantine_report(raw: DataFrame) -> DataFrame:
+    """Unreadable hour text grouped by its shape: rows, users, distinct texts and one example.
+
+    A shape shared by many users points at an export that writes times in a
+    form the parser does not accept; a shape seen for one user a few times is
+    more likely one-off junk. The whole text is shaped, whatever its length.
+    """
+    actual = _require(raw, "ActivityHour")
+    bad = hourly_quarantine(raw)
+    return bad.groupBy(text_shape(actual).alias("shape")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("Id").alias("n_users"),
+        F.count_distinct(actual).alias("n_texts"),
+        F.min(actual).alias("example"),
+    )
+
+
+HOURLY_QUARANTINE_REPORT_SQL = f"""
+SELECT translate(ActivityHour, '{_DIGITS}{_LETTERS}', '{"9" * len(_DIGITS)}{"a" * len(_LETTERS)}') AS shape,
+  COUNT(*)::BIGINT AS n_rows, COUNT(DISTINCT Id)::BIGINT AS n_users,
+  COUNT(DISTINCT ActivityHour)::BIGINT AS n_texts, MIN(ActivityHour) AS example
+FROM hourlysteps_merged
+WHERE ActivityHour IS NOT NULL AND {SQL_HOUR} IS NULL
+GROUP BY 1
+"""
+
+
 def split_hourly(parsed: DataFrame, raw_columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """The clean hourly table and the quarantine, both taken from one parse.
 

@@ -57,6 +57,10 @@ def clean_sleep_records(spark: SparkSession, d: str) -> DataFrame:
     return _sleep(spark, d)
 
 
+def hourly_quarantine_report(spark: SparkSession, d: str) -> DataFrame:
+    return cleaning.hourly_quarantine_report(raw_table(spark, d, RAW_HOURLY))
+
+
 def clean_tables(spark: SparkSession, d: str) -> DataFrame:
     return cleaning_job.clean_tables(spark, raw_tables(spark, d), run_dir(spark, "clean_tables"))
 
