@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlytics.llm import decontamination, licences, mixing, personal_data, quality
+from wearlytics.llm import decontamination, licences, mixing, personal_data, quality, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", F.get("times", F.lit(0)).alias("first_time")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(table(spark, folder, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
+    )
