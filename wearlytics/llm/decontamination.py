@@ -23,16 +23,13 @@ def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFra
 
     Size class c holds the items of 2^c to 2^(c+1)-1 shingles. An item may lack
     n - ceil(containment * n) shingles and still count, which is most for the
-    largest size of the class; a sketch has one hash more. Hashes found in the
-    fewest items come first, then the smallest: phrasing that many items share
-    would make every document a candidate.
+    largest size of the class; a sketch has one hash more, the smallest ones of
+    the item (bottom-k MinHash).
     """
-    spread = items.groupBy("h").agg(F.count(F.lit(1)).alias("n_items"))
     largest = F.expr("cast(pow(2, floor(log2(n)) + 1) AS bigint) - 1")
-    order = W.partitionBy("item_id").orderBy("n_items", "h")
+    order = W.partitionBy("item_id").orderBy("h")
     return (
-        items.join(spread, "h")
-        .withColumn("place", F.row_number().over(order))
+        items.withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= largest - F.ceil(F.lit(containment) * largest) + 1)
         .select("h")
         .distinct()

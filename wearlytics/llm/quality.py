@@ -118,6 +118,12 @@ def passes(failed: Column, policy: Policy) -> Column:
     return failed.bitwiseAND(F.lit(policy.mask)) == 0
 
 
+def passing(docs: DataFrame, policy: Policy, text_col: str = "text") -> DataFrame:
+    """The documents kept under ``policy``, with all their columns."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__doc"), F.col(text_col).alias("__body"))
+    return ledger(whole, "__doc", "__body").where(passes(F.col("failed_rules"), policy)).select("__doc.*")
+
+
 def ablation(entries: DataFrame, policy: Policy) -> DataFrame:
     """For each rule of ``policy``: documents failing it, and those only it rejects.
 

@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlytics.llm import decontamination, licences, mixing, personal_data, quality, simhash
+from wearlytics.llm import (
+    chat,
+    decontamination,
+    licences,
+    mixing,
+    personal_data,
+    quality,
+    simhash,
+    token_files,
+    token_totals,
+)
+from wearlytics.session import run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +84,42 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def token_count_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens by source, language and tokenizer, after the documents labelled toxic were taken out again."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    store = run_dir(spark, "token-totals")
+    token_totals.apply_batch(store, 1, token_totals.count_tokens(docs))
+    none = spark.createDataFrame([], "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint")
+    token_totals.apply_batch(store, 2, none, deleted=labels.where("toxic = 1"))
+    return token_totals.totals(spark, store)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files they were written to."""
+    path = token_files.write_tokens(table(spark, folder, "documents"), run_dir(spark, "token-files"))
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Per conversation, digests of the turns and of the learned text, read back from the formatted text."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for formatted, loss in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                turns = chat.parsed(formatted)
+                said = "".join([f"{role}\n{text}\n" for role, text in turns])
+                learned = "".join([chat.unescaped(formatted[s["start"] : s["end"]]) for s in loss])
+                digests = [hashlib.sha256(x.encode()).hexdigest() for x in (said, learned)]
+                out.append((len(turns), digests[0], len(learned), digests[1], len(formatted)))
+            columns = [pa.array(c) for c in zip(*out)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    made = chat.format_conversations(conversations).select("conv_id", "formatted", "loss")
+    ddl = f"conv_id {made.schema['conv_id'].dataType.simpleString()}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
+    return made.mapInArrow(each, ddl + "loss_sha256 string, formatted_chars bigint")

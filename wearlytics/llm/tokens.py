@@ -10,19 +10,25 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
-MAX_PIECES = 300_000
+MAX_PIECES = 1_000_000
+CHARS_AT_ONCE = 1_000_000
+SPACE_IN_A_ROW = re.compile(r" (?!\S)")
 
 
-class Encoder(dict):
-    """Ids of texts as little-endian unsigned 32-bit integers; the dict holds the pieces seen."""
+class Encoder:
+    """Turns texts into ids, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
-        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         told = json.loads(self.tokenizer.to_str())
@@ -34,38 +40,73 @@ class Encoder(dict):
             and split.get("add_prefix_space") is False
             and all(t["special"] for t in told["added_tokens"])
         )
+        # The ids whose token starts with a space, which this kind of tokenizer writes as a G with a dot.
+        spaced = [i for token, i in self.tokenizer.get_vocab().items() if token[0] == "Ġ"]
+        self.starts_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.starts_piece[spaced] = True
+        self.known: dict[str, bytes] = {}
 
-    def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __missing__(self, piece: str) -> bytes:
-        # Of several white-space characters in a row, the split depends on what follows.
-        if not piece or piece[0].isspace():
-            raise KeyError(piece)
-        if len(self) >= MAX_PIECES:
-            self.clear()
-        ids = self[piece] = self.whole(" " + piece)
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
+    def _learn(self, pieces: list[str]) -> None:
+        """Keep the ids of each piece with a space before it; they are encoded many to a text."""
+        for at in range(0, len(pieces), 100):
+            some = pieces[at : at + 100]
+            line = "".join([" " + p for p in some])
+            if line.count(" ") == len(some):
+                ids = self._whole([line])[0]
+                starts = [*(4 * np.flatnonzero(self.starts_piece[ids])).tolist(), 4 * len(ids)]
+                raw = ids.tobytes()
+                each = [raw[a:b] for a, b in pairwise(starts)]
+            else:
+                each = [ids.tobytes() for ids in self._whole([" " + p for p in some])]
+            self.known.update(zip(some, each, strict=True))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text in turn; none for NULL or empty text."""
+        group: list[str] = []
+        chars = 0
+        for text in texts:
+            group.append(text or "")
+            chars += len(group[-1])
+            if chars > CHARS_AT_ONCE:
+                yield from self._encode(group)
+                group, chars = [], 0
+        yield from self._encode(group)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
         if not self.by_piece:
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        try:
-            return b"".join([self.whole(first), *map(self.__getitem__, rest)])
-        except KeyError:
-            return self.whole(text)
+            yield from map(np.ndarray.tobytes, self._whole(texts))
+            return
+        split = [_pieces(t) for t in texts]
+        firsts = self._whole([p.pop(0) for p in split])
+        if len(self.known) > MAX_PIECES:
+            self.known.clear()
+        self._learn(list(set().union(*split).difference(self.known)))
+        for first, rest in zip(firsts, split):
+            yield first.tobytes() + b"".join(map(self.known.__getitem__, rest))
 
 
-def tokenizer_path(folder: str | None, name: str) -> str:
-    """The tokenizer file; ``folder`` defaults to the one TOKENIZER_DIR names on each machine."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+def _pieces(text: str) -> list[str]:
+    """``text`` cut at the spaces that a word follows; those spaces are left out."""
+    parts = text.split(" ")
+    if not SPACE_IN_A_ROW.search(text):
+        return parts
+    joined = parts[:1]
+    for part in parts[1:]:
+        # Of several white-space characters in a row, the split depends on what follows.
+        if not part or part[0].isspace():
+            joined[-1] += " " + part
+        else:
+            joined.append(part)
+    return joined
 
 
 @lru_cache(maxsize=2)
 def encoder(folder: str | None = None, name: str = TOKENIZER) -> Encoder:
-    """The encoder of this Python process, kept from task to task."""
-    return Encoder(tokenizer_path(folder, name))
+    """The encoder of this Python process, kept from task to task.
+
+    ``folder`` defaults to the one that TOKENIZER_DIR names on each machine.
+    """
+    return Encoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
