@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import xxhash
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -85,3 +87,53 @@ def contained(docs: dict, items: dict, least: float = 0.8) -> dict:
             if want and len(want & held) / len(want) >= least:
                 out[d, i] = len(want & held) / len(want)
     return out
+
+
+def words(text: str | None) -> list[str]:
+    return WORD.findall(text or "")
+
+
+def fingerprint(text: str | None) -> int:
+    """SimHash bit by bit over three-word shingles."""
+    said = words((text or "").translate(LOWER))
+    if not said:
+        return 0
+    size = min(3, len(said))
+    hashes = [
+        xxhash.xxh64_intdigest(" ".join(said[i : i + size]).encode(), 42) for i in range(len(said) - size + 1)
+    ]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def groups(prints: dict[int, int], distance: int = 3) -> dict[int, int]:
+    """Smallest reachable key of every key, comparing all pairs."""
+    root = {k: k for k in prints}
+
+    def top(k: int) -> int:
+        while root[k] != k:
+            k = root[k]
+        return k
+
+    for a in prints:
+        for b in prints:
+            if a < b and (prints[a] ^ prints[b]).bit_count() <= distance:
+                low, high = sorted((top(a), top(b)))
+                root[high] = low
+    return {k: top(k) for k in prints}
+
+
+def targets(sizes: dict, weights: tuple = (5, 2, 1), most: int = 3) -> dict:
+    """Words to take from each source, sharing out the excess again until no source is above its cap."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    left, open_, out = sum(sizes.values()), set(order), {}
+    while open_:
+        level = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if level * weight[s] > most * sizes[s]}
+        if not full:
+            return out | {s: level * weight[s] for s in open_}
+        for s in full:
+            out[s] = most * sizes[s]
+            left -= out[s]
+        open_ -= full
+    return out

@@ -19,7 +19,7 @@ import zlib
 import numpy as np
 
 MAGIC = b"TIDS"
-HEADER = struct.Struct("<4sIIIII")  # magic, ids, lanes, alphabet, words, checksum of the rest
+HEADER = struct.Struct("<4s4I")  # magic, ids, lanes, alphabet, words; then comes the checksum of all else
 
 # An order-0 distribution adds up to 1 << ORDER0_BITS. The mixture has SHARES
 # shares of that size, of which at least one follows the order-0 distribution.
@@ -136,7 +136,7 @@ def encode(ids: np.ndarray) -> bytes:
     """One block holding ``ids``, which are from 0 to ``MAX_ID``."""
     n = len(ids)
     if not n:
-        return HEADER.pack(MAGIC, 0, 0, 0, 0, 0)
+        return _sealed(HEADER.pack(MAGIC, 0, 0, 0, 0), b"")
     alphabet = int(ids.max()) + 1
     if alphabet > MAX_ID + 1:
         raise ValueError(f"token ids above {MAX_ID} cannot be stored")
@@ -159,17 +159,21 @@ def encode(ids: np.ndarray) -> bytes:
     owner = np.concatenate(senders)
     words = np.concatenate(sent)[np.argsort(owner, kind="stable")]
     rest = np.bincount(owner, minlength=lanes).astype("<u4").tobytes() + words.astype("<u4").tobytes()
-    return HEADER.pack(MAGIC, n, lanes, alphabet, len(words), zlib.crc32(rest)) + rest
+    return _sealed(HEADER.pack(MAGIC, n, lanes, alphabet, len(words)), rest)
+
+
+def _sealed(header: bytes, rest: bytes) -> bytes:
+    return header + zlib.crc32(rest, zlib.crc32(header)).to_bytes(4, "little") + rest
 
 
 def decode(block: bytes) -> np.ndarray:
     """The ids of a block, as little-endian unsigned 32-bit integers."""
-    if len(block) < HEADER.size:
-        raise CorruptBlock("the block is shorter than its header")
-    magic, n, lanes, alphabet, n_words, checksum = HEADER.unpack_from(block)
-    rest = memoryview(block)[HEADER.size :]
-    if magic != MAGIC or len(rest) != 4 * (lanes + n_words) or zlib.crc32(rest) != checksum:
+    header, rest = block[: HEADER.size], memoryview(block)[HEADER.size + 4 :]
+    if len(block) < HEADER.size + 4 or header[:4] != MAGIC:
+        raise CorruptBlock("this is not a block of token ids")
+    if block[HEADER.size : HEADER.size + 4] != zlib.crc32(rest, zlib.crc32(header)).to_bytes(4, "little"):
         raise CorruptBlock("the block's checksum does not match its content")
+    _, n, lanes, alphabet, n_words = HEADER.unpack(header)
     if not n:
         return np.zeros(0, "<u4")
     counts = np.frombuffer(rest, "<u4", lanes).astype(np.int64)
