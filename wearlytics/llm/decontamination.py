@@ -66,20 +66,20 @@ def find_contaminated(
         "__it",
         "sh",
     )
-    shingles = items.select("item_id", F.explode("sh").alias("h")).distinct()
+    shingles = items.select("item_id", F.explode_outer("sh").alias("h")).where("h IS NOT NULL").distinct()
     sizes = shingles.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     shingles = stored(shingles.join(sizes, "item_id"), "benchmark-shingles")
     sketches = stored(item_sketches(shingles, containment), "benchmark-sketches")
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("__dt")).where("doc_id IS NOT NULL")
-    probes = with_shingles(texts, "__dt", "sh").select("doc_id", F.explode("sh").alias("h"))
+    probes = with_shingles(texts, "__dt", "sh").select("doc_id", F.explode_outer("sh").alias("h"))
     candidates = stored(
         probes.join(broadcast_if_small(sketches), "h", "left_semi").select("doc_id").distinct(), "candidates"
     )
     suspects = texts.join(broadcast_if_small(candidates), "doc_id", "left_semi")
     found = (
         with_shingles(suspects, "__dt", "sh")
-        .select("doc_id", F.explode("sh").alias("h"))
+        .select("doc_id", F.explode_outer("sh").alias("h"))
         .join(broadcast_if_small(shingles), "h")
         .groupBy("doc_id", "item_id", "n")
         .agg(F.count_distinct("h").alias("n_found"))

@@ -40,16 +40,18 @@ def paired(left: Column, right: Column, gap: int) -> Column:
 
 
 def with_shingles(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add the distinct hashed five-word shingles of column ``text``, in lower case.
+    """Add the hashed five-word shingles of column ``text``, in lower case and in order.
 
     A text of fewer than five words has none. Each step is a column of its own,
-    so that every array is computed once per row.
+    so that every array is computed once per row. Use ``explode_outer`` to turn
+    the array into rows: for ``explode``, Spark adds a filter on the array's size
+    below these steps, which works the whole array out several times more.
     """
     return (
         df.withColumn("__h1", hashed(words(F.lower(F.col(text)))))
         .withColumn("__h2", paired(F.col("__h1"), F.col("__h1"), 1))
         .withColumn("__h4", paired(F.col("__h2"), F.col("__h2"), 2))
-        .withColumn(out, F.array_distinct(paired(F.col("__h4"), F.col("__h1"), 4)))
+        .withColumn(out, paired(F.col("__h4"), F.col("__h1"), 4))
         .drop("__h1", "__h2", "__h4")
     )
 
