@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearlytics.llm.text import hashed, paired, words
+from wearlytics.llm.text import hashed, paired, settled, words
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
@@ -110,7 +110,7 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     bits = F.lit(0).cast("long")
     for i, (_, fails) in enumerate(RULES):
         bits = bits + F.when(F.expr(fails), F.lit(1 << i)).otherwise(0)
-    return measure(docs, id_col, text_col).withColumn("failed_rules", bits)
+    return measure(docs, id_col, text_col).withColumn("failed_rules", settled(bits))
 
 
 def passes(failed: Column, policy: Policy) -> Column:

@@ -56,6 +56,16 @@ def with_shingles(df: DataFrame, text: str, out: str) -> DataFrame:
     )
 
 
+def settled(value: Column) -> Column:
+    """``value``, which is never NULL, marked to be worked out once per row.
+
+    Spark moves a filter on a computed column below the steps that compute it and
+    repeats them there, which for a chain of arrays multiplies the work many
+    times over. It does not move filters below a row number.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a new folder in shared storage and read back.
 

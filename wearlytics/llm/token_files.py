@@ -1,6 +1,6 @@
 """Store a corpus as compressed token ids, in a chosen order, and read it back.
 
-The stored table has one row per block of about four million ids: the block's
+The stored table has one row per block of about two million ids: the block's
 bytes (see ``codec``), the documents in it and their lengths. Documents stay
 whole, so every block can be read on its own, on any machine.
 """
@@ -22,7 +22,7 @@ from wearlytics.llm.text import broadcast_if_small
 from wearlytics.llm.tokens import TOKENIZER, encoder
 from wearlytics.sources.tables import write_table
 
-BLOCK_IDS = 1 << 22
+BLOCK_IDS = 1 << 21
 END_ID = 0
 
 

@@ -13,13 +13,13 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
-MAX_PIECES = 1_000_000
+MAX_PIECES = 400_000
 CHARS_AT_ONCE = 1_000_000
 SPACE_IN_A_ROW = re.compile(r" (?!\S)")
 
@@ -83,9 +83,16 @@ class Encoder:
         firsts = self._whole([p.pop(0) for p in split])
         if len(self.known) > MAX_PIECES:
             self.known.clear()
-        self._learn(list(set().union(*split).difference(self.known)))
+        pieces = list(chain.from_iterable(split))
+        found = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        self._learn(list({pieces[i] for i in missing}))
+        for i in missing:
+            found[i] = self.known[pieces[i]]
+        at = 0
         for first, rest in zip(firsts, split):
-            yield first.tobytes() + b"".join(map(self.known.__getitem__, rest))
+            yield first.tobytes() + b"".join(found[at : at + len(rest)])
+            at += len(rest)
 
 
 def _pieces(text: str) -> list[str]:
