@@ -45,7 +45,7 @@ def test_level_share_rounds_half_away_from_zero(spark):
 def test_usage_tiers_count_sleep_rows_and_keep_all_activity_days(spark):
     a = activity(spark, [(1, d, 100, 1, 100) for d in (1, 2, 3)] + [(2, d, 100, 1, 100) for d in (1, 2, 3)])
     s = sleep(spark, [(1, 1, 400)])
-    detail = usage.wear_time_detail(a, s)
+    detail = usage.wear_time_detail(a, usage.usage_tiers(s))
     assert detail.count() == 3
     assert {r["usage_type"] for r in detail.collect()} == {"Low Use"}
 

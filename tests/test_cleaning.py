@@ -120,15 +120,6 @@ def test_clean_activity_passes_extra_columns_through(spark):
     assert clean.collect()[0]["Date"] == dt.date(2025, 3, 5)
 
 
-def test_split_hourly_matches_the_separate_operators(spark, data_dir):
-    raw = raw_table(spark, os.path.join(data_dir, "odd"), RAW_HOURLY)
-    clean, quarantine = cleaning.split_hourly(cleaning.with_parsed_hour(raw), raw.columns)
-    assert clean.columns == cleaning.clean_hourly_steps(raw).columns
-    assert_same_rows(spark_rows(clean), spark_rows(cleaning.clean_hourly_steps(raw)))
-    assert_same_rows(spark_rows(quarantine), spark_rows(cleaning.hourly_quarantine(raw)))
-    assert quarantine.count() > 0
-
-
 def test_hourly_quarantine_report_groups_unreadable_text_by_shape(spark):
     long_junk = "x" * 300 + "7"
     raw = raw_hourly(

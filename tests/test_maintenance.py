@@ -16,6 +16,7 @@ from wearlytics.plans import cleaning as cleaning_job
 from wearlytics.plans import maintenance
 from wearlytics.schemas import RAW_HOURLY, RAW_SLEEP, RAW_TABLES
 from wearlytics.sources.exports import MissingColumnError, raw_table, raw_tables, read_export
+from wearlytics.sources.tables import publish_table
 
 
 def test_csv_export_read_by_header_name(spark):
@@ -59,8 +60,8 @@ def test_load_and_clean_tables_publish_complete_tables(spark, data_dir):
         assert got[t] == spark.read.parquet(f"{src}/{t}.parquet").count()
         assert spark.table(t).count() == got[t]
     # Two cleaning runs in one session: each publishes its own complete version.
+    run = tempfile.mkdtemp(prefix="clean-") + "/run"
     for _ in range(2):
-        run = tempfile.mkdtemp(prefix="clean-") + "/run"
         report = {r["table_name"]: r for r in cleaning_job.clean_tables(spark, raw_tables(spark, src), run).collect()}
         assert set(report) == {"daily_activity", "hourly_steps", "dailysleep_records"}
         assert spark.table("daily_activity").count() == report["daily_activity"]["rows_out"]
@@ -92,25 +93,41 @@ def test_merge_treats_nulls_as_equal(spark):
     assert maintenance.merge_sleep_batch(spark, store, again) == 1
 
 
-def test_upsert_takes_later_values_per_user_day(spark):
+def test_upsert_takes_the_latest_whole_row_per_user_day(spark):
     d1, d2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
     current = spark.createDataFrame(
-        [(1, d1, 100, 1, 1, 1, 1, 10), (1, d1, 150, 1, 1, 1, 1, 10), (1, d2, 200, 1, 1, 1, 1, 10), (1, None, 5, 1, 1, 1, 1, 1)],
+        [(1, d1, 900, 1, 1, 1, 1, 10), (1, d2, 150, 1, 1, 1, 1, 10), (1, d2, 200, 1, 1, 1, 1, None), (1, None, 5, 1, 1, 1, 1, 1)],
         ACTIVITY_CLEAN_DDL,
     )
     later = spark.createDataFrame(
-        [(1, d1, 300, 1, 1, 1, 1, 10), (1, d1, 300, 1, 1, 1, 1, 10), (2, d1, 50, 1, 1, 1, 1, 10), (2, None, 7, 1, 1, 1, 1, 1)],
-        ACTIVITY_CLEAN_DDL,
-    )
-    merged = sorted(
-        ((r["Id"], r["Date"], r["TotalSteps"]) for r in maintenance.upsert_daily_activity(current, later).collect()),
-        key=str,
+        [(1, d1, 300, 1, 1, 1, 1, 10, None), (1, d1, None, 1, 1, 1, 1, 7, 4), (1, d1, 400, 1, 1, 1, 1, 8, 3),
+         (2, d1, 50, 1, 1, 1, 1, 10, None), (2, d1, 60, 1, 1, 1, 1, 10, None), (2, None, 7, 1, 1, 1, 1, 1, 9)],
+        ACTIVITY_CLEAN_DDL + ", SyncSeq long",
     )
-    assert merged == sorted([(1, d1, 300), (1, d2, 200), (1, None, 5), (2, d1, 50), (2, None, 7)], key=str)
-    # Merging the same export again changes nothing.
-    merged_df = maintenance.upsert_daily_activity(current, later)
-    again = maintenance.upsert_daily_activity(merged_df, later)
-    assert sorted(spark_rows(again), key=str) == sorted(spark_rows(merged_df), key=str)
+    merged = maintenance.upsert_daily_activity(current, later)
+    rows = sorted((r.Id, r.Date, r.TotalSteps, r.Calories, r.SyncSeq) for r in merged.collect())
+    assert rows == [(1, d1, None, 7, 4), (1, d2, 200, None, None), (2, d1, 60, 10, None)]
+    assert_same_rows(spark_rows(maintenance.upsert_daily_activity(merged, later)), spark_rows(merged))
+
+
+def test_a_managed_table_is_never_replaced(spark):
+    spark.sql("CREATE TABLE kept_table USING parquet AS SELECT 1 AS x")
+    try:
+        with pytest.raises(ValueError):
+            publish_table(spark, "kept_table", tempfile.mkdtemp(prefix="other-"))
+        assert spark.table("kept_table").count() == 1
+    finally:
+        spark.sql("DROP TABLE kept_table")
+
+
+def test_csv_files_with_differing_headers_are_refused(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up exports of one hour each, the second with its columns in another order.
+    for name, lines in (("a", "Id,ActivityHour,StepTotal\n3,2025-03-03 01:00:00,77\n"), ("b", "StepTotal,ActivityHour,Id\n77,2025-03-03 01:00:00,3\n")):
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(lines)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_export(spark, folder, RAW_HOURLY, fmt="csv").collect()
 
 
 def test_export_by_date_reruns_replace_partitions(spark, data_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
@@ -91,7 +92,11 @@ def test_hot_user_partition_is_split_in_the_wear_detail_join(spark):
             F.lit(400).alias("TotalMinutesAsleep"),
             F.lit(420).alias("TotalTimeInBed"),
         )
-        df = usage.wear_time_detail(act, slp)
+        # Both sides come from files read in many tasks, as stored tables do.
+        folder = tempfile.mkdtemp(prefix="wear-")
+        act.repartition(20).write.parquet(f"{folder}/activity")
+        usage.usage_tiers(slp).repartition(20).write.parquet(f"{folder}/tiers")
+        df = usage.wear_time_detail(*[spark.read.parquet(f"{folder}/{t}") for t in ("activity", "tiers")])
         assert len(df.collect()) == 60000
         assert "SortMergeJoin(skew=true)" in _plan(df)
     finally:

@@ -96,7 +96,7 @@ def clean_daily_activity(raw: DataFrame) -> DataFrame:
     """
     actual = _require(raw, "ActivityDate")
     return raw.select(
-        *[parse_date_text(c).alias("Date") if c == actual else F.col(c) for c in raw.columns]
+        *[parse_date_text(c).alias("Date") if c == actual else F.col(f"`{c}`") for c in raw.columns]
     )
 
 
@@ -114,7 +114,7 @@ def clean_hourly_steps(raw: DataFrame, strict: bool = False) -> DataFrame:
             bad, F.raise_error(F.concat(F.lit("unreadable hour text: "), F.col(actual)))
         ).otherwise(parsed).cast("timestamp_ntz")
     return raw.select(
-        *[parsed.alias("Date_time") if c == actual else F.col(c) for c in raw.columns]
+        *[parsed.alias("Date_time") if c == actual else F.col(f"`{c}`") for c in raw.columns]
     )
 
 
@@ -163,26 +163,6 @@ GROUP BY 1
 """
 
 
-def split_hourly(parsed: DataFrame, raw_columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The clean hourly table and the quarantine, both taken from one parse.
-
-    ``parsed`` is the raw export with the parsed time added as ``__parsed``
-    (see ``with_parsed_hour``), so the hour text is read once for both
-    results rather than once per result.
-    """
-    actual = _require(parsed, "ActivityHour")
-    clean = parsed.select(
-        *[F.col("__parsed").alias("Date_time") if c == actual else F.col(c) for c in raw_columns]
-    )
-    quarantine = parsed.where(F.col(actual).isNotNull() & F.col("__parsed").isNull()).select(*raw_columns)
-    return clean, quarantine
-
-
-def with_parsed_hour(raw: DataFrame) -> DataFrame:
-    """The raw hourly export with its parsed time as an extra ``__parsed`` column."""
-    return raw.withColumn("__parsed", parse_hour_text(_require(raw, "ActivityHour")))
-
-
 def deduplicate(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """One copy of each row, comparing ``cols`` (all columns by default) with NULLs equal."""
     return df.dropDuplicates(list(cols) if cols is not None else None)
@@ -323,8 +303,8 @@ ORDER BY TotalTimeInBed ASC NULLS FIRST
 def _is_missing(df: DataFrame, c: str) -> Column:
     dtype = df.schema[c].dataType
     if isinstance(dtype, T.StringType):
-        return F.col(c).isNull() | (strip_text(c) == F.lit(""))
-    return F.col(c).isNull()
+        return F.col(f"`{c}`").isNull() | (strip_text(F.col(f"`{c}`")) == F.lit(""))
+    return F.col(f"`{c}`").isNull()
 
 
 def profile_missing(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -338,17 +318,17 @@ def profile_missing(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count(F.lit(1)).alias("__rows"),
             *[F.count_if(_is_missing(df, c)).alias(f"__m{i}") for i, c in enumerate(df.columns)],
         )
-        pairs = ", ".join(f"'{c}', __m{i}" for i, c in enumerate(df.columns))
+        pairs = [F.struct(F.lit(c).alias("c"), F.col(f"__m{i}").alias("m")) for i, c in enumerate(df.columns)]
         part = counts.select(
             F.lit(name).alias("table_name"),
             F.col("__rows").alias("rows"),
-            F.expr(f"stack({len(df.columns)}, {pairs}) AS (column_name, missing)"),
+            F.explode(F.array(*pairs)).alias("x"),
         ).select(
             "table_name",
-            "column_name",
+            F.col("x.c").alias("column_name"),
             F.col("rows").cast("long"),
-            F.col("missing").cast("long"),
-            F.try_divide(F.col("missing") * 100.0, F.col("rows")).cast("double").alias("missing_pct"),
+            F.col("x.m").cast("long").alias("missing"),
+            F.try_divide(F.col("x.m") * 100.0, F.col("rows")).cast("double").alias("missing_pct"),
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wearlytics.functions.labels import usage_tier
 from wearlytics.functions.measures import percentage
-from wearlytics.operators.activity import USER_ACTIVITY_LEVEL_SQL, user_activity_level
+from wearlytics.operators.activity import user_activity_level
 from wearlytics.operators.cleaning import CLEAN_ACTIVITY_CTE, CLEAN_SLEEP_CTE
-from wearlytics.operators.usage import USAGE_TIER_CASE_SQL, usage_tiers
+from wearlytics.operators.usage import usage_tiers
 
 SHORT_SLEEP_MINUTES = 480  # eight hours
 STEP_GOAL = 8000  # daily steps
@@ -139,27 +139,6 @@ def user_profile_summary(activity: DataFrame, sleep: DataFrame) -> DataFrame:
     )
 
 
-USER_PROFILE_SUMMARY_SQL = f"""
-WITH {CLEAN_ACTIVITY_CTE}, {_EVERYDAY_CTE},
-steps AS (SELECT Id, CAST(SUM(TotalSteps) AS DOUBLE) / NULLIF(COUNT(TotalSteps), 0) AS mean_steps
-          FROM daily_activity GROUP BY Id),
-sl AS (SELECT *, {USAGE_TIER_CASE_SQL} AS usage_type FROM (
-         SELECT Id, COUNT(*) AS no_of_days, COUNT(DISTINCT Date) AS nights,
-                CAST(SUM(TotalMinutesAsleep) AS DOUBLE) / NULLIF(COUNT(TotalMinutesAsleep), 0) AS mean_sleep
-         FROM dailysleep_records GROUP BY Id)),
-levels AS (SELECT dailyactivityid AS Id, classifications FROM ({USER_ACTIVITY_LEVEL_SQL})),
-ids AS (SELECT Id FROM steps UNION SELECT Id FROM sl)
-SELECT ids.Id, levels.classifications,
-  sl.usage_type,
-  steps.mean_steps, sl.mean_sleep,
-  steps.mean_steps < {STEP_GOAL} AS below_step_goal,
-  sl.mean_sleep < {SHORT_SLEEP_MINUTES} AS short_sleep,
-  COALESCE(sl.nights = (SELECT days FROM period), false) AS everyday_wear
-FROM ids LEFT JOIN steps ON ids.Id = steps.Id LEFT JOIN sl ON ids.Id = sl.Id
-LEFT JOIN levels ON ids.Id = levels.Id
-"""
-
-
 def tier_level_crosstab(activity: DataFrame, sleep: DataFrame) -> DataFrame:
     """Users per (usage tier, activity level) among users that have both."""
     tiers = usage_tiers(sleep).select("Id", "usage_type")
@@ -173,10 +152,3 @@ def tier_level_crosstab(activity: DataFrame, sleep: DataFrame) -> DataFrame:
     )
 
 
-TIER_LEVEL_CROSSTAB_SQL = f"""
-WITH {CLEAN_SLEEP_CTE},
-tiers AS (SELECT Id, {USAGE_TIER_CASE_SQL} AS usage_type FROM (SELECT Id, COUNT(*) AS no_of_days FROM dailysleep_records GROUP BY Id)),
-levels AS (SELECT dailyactivityid AS Id, classifications FROM ({USER_ACTIVITY_LEVEL_SQL}))
-SELECT usage_type, classifications, COUNT(*)::BIGINT AS users
-FROM tiers JOIN levels ON tiers.Id = levels.Id GROUP BY 1, 2
-"""

@@ -8,9 +8,9 @@ reports what each clean table holds by reading back the written files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +21,7 @@ from wearlytics.operators.cleaning import (
     clean_daily_activity,
     clean_hourly_steps,
     clean_sleep_records,
-    split_hourly,
-    with_parsed_hour,
+    hourly_quarantine,
 )
 from wearlytics.schemas import (
     DAILY_ACTIVITY,
@@ -70,35 +69,24 @@ def clean_tables(
     strict: bool = False,
     publish: bool = True,
 ) -> DataFrame:
-    """Clean the three raw exports into ``out_dir`` and report each clean table.
+    """Clean the three raw exports into a new folder under ``out_dir`` and report each clean table.
+
+    A run that stopped half-way is simply repeated: its files stay unpublished.
 
     The raw inputs are only read. With ``strict`` an unreadable hour fails the
     run (and nothing is published); otherwise such rows are kept with a NULL
     time and their raw text is written to a quarantine table.
     """
     activity, hourly, sleep = raw[RAW_ACTIVITY], raw[RAW_HOURLY], raw[RAW_SLEEP]
-    parsed = None
-    if strict:
-        clean_hourly = clean_hourly_steps(hourly, strict=True)
-    else:
-        # The clean hourly table and the quarantine come from one parse of the
-        # hour text, kept on the executors' disks for the two writes. A lost
-        # block is recomputed from the export, so losing an executor only
-        # costs time.
-        parsed = with_parsed_hour(hourly).persist(StorageLevel.DISK_ONLY)
-        clean_hourly, quarantine = split_hourly(parsed, hourly.columns)
     cleaned = {
         DAILY_ACTIVITY: clean_daily_activity(activity),
-        HOURLY_STEPS: clean_hourly,
+        HOURLY_STEPS: clean_hourly_steps(hourly, strict=strict),
         DAILY_SLEEP: clean_sleep_records(sleep),
     }
-    try:
-        written = {name: write_table(df, f"{out_dir}/{name}") for name, df in cleaned.items()}
-        if not strict:
-            written[HOURLY_QUARANTINE] = write_table(quarantine, f"{out_dir}/{HOURLY_QUARANTINE}")
-    finally:
-        if parsed is not None:
-            parsed.unpersist()
+    if not strict:
+        cleaned[HOURLY_QUARANTINE] = hourly_quarantine(hourly)
+    run = f"{out_dir}/{uuid.uuid4().hex}"
+    written = {name: write_table(df, f"{run}/{name}") for name, df in cleaned.items()}
     if publish:
         publish_tables(spark, written)
 

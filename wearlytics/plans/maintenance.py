@@ -16,31 +16,28 @@ from wearlytics.schemas import SLEEP_KEY
 # ---------------------------------------------------------------- upsert
 
 
-def upsert_daily_activity(current: DataFrame, later: DataFrame, order_col: str | None = None) -> DataFrame:
-    """Merge a later clean activity export into the current table.
-
-    Every user-day (Id, Date) the later export mentions takes the later values
-    and holds one row: the last in ``order_col`` when given, otherwise a fixed
-    choice among the export's rows for that day. Other user-days keep their
-    current rows. Rows with a NULL Date cannot name a day: current ones stay
-    and later ones are added unless an identical row is already there.
+def upsert_daily_activity(current: DataFrame, later: DataFrame, order_col: str = "SyncSeq") -> DataFrame:
+    """Merge a later clean activity export into the current table: one row per user-day.
+
+    A user-day (Id, Date) that the later export mentions takes its row with the
+    greatest ``order_col``, NULL being lowest; others keep a current row. Rows
+    still tied carry no order, but a day's counters only grow, so the greatest
+    row wins, compared column by column. It is always one whole row, NULLs
+    included. Rows without a Date are left out; quarantine them. Merging the
+    same export again changes nothing.
+
+    One aggregate does it all, combined before the shuffle, so a user-day with
+    very many rows sends one row per task.
     """
-    cols = current.columns
-    later = later.select(*cols, *([order_col] if order_col and order_col not in cols else []))
-    dated = later.where(F.col("Date").isNotNull())
-    rank = F.col(order_col) if order_col else F.struct(*[F.col(c) for c in cols if c not in ("Id", "Date")])
-    latest = (
-        dated.groupBy("Id", "Date")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("__row"))
-        .select("__row.*")
-    )
-    kept = current.join(latest.select("Id", "Date"), ["Id", "Date"], "left_anti")
-    # Undated rows cannot replace anything; one copy of each new one is added,
-    # so merging the same export twice changes nothing.
-    undated = later.where(F.col("Date").isNull()).select(*cols).dropDuplicates()
-    known = current.where(F.col("Date").isNull()).select(*cols)
-    undated = undated.join(known, [undated[c].eqNullSafe(known[c]) for c in cols], "left_anti")
-    return kept.select(*cols).unionByName(latest.select(*cols)).unionByName(undated)
+    measures = [c for c in current.columns if c not in ("Id", "Date", order_col)]
+
+    def ranked(df: DataFrame, newer: bool) -> DataFrame:
+        order = F.col(order_col) if order_col in df.columns else F.lit(None)
+        row = F.struct(F.lit(newer).alias("newer"), order.cast("long").alias(order_col), *measures)
+        return df.where(F.col("Date").isNotNull()).select("Id", "Date", row.alias("row"))
+
+    best = ranked(current, False).unionByName(ranked(later, True)).groupBy("Id", "Date").agg(F.max("row").alias("row"))
+    return best.select("Id", "Date", *[F.col(f"row.{c}") for c in (*measures, order_col)])
 
 
 # ---------------------------------------------------------------- sleep merge

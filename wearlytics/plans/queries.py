@@ -12,12 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearlytics.operators import activity as act
-from wearlytics.operators import approx, cleaning, findings, hourly, segments, usage
+from wearlytics.operators import approx, cleaning, findings, hourly, segments, trends, usage
 from wearlytics.plans import cleaning as cleaning_job
 from wearlytics.plans import maintenance
-from wearlytics.schemas import RAW_ACTIVITY, RAW_HOURLY, RAW_SLEEP, RAW_TABLES
+from wearlytics.schemas import (
+    DAILY_ACTIVITY,
+    DAILY_SLEEP,
+    HOURLY_QUARANTINE,
+    HOURLY_STEPS,
+    RAW_ACTIVITY,
+    RAW_HOURLY,
+    RAW_SLEEP,
+    RAW_TABLES,
+)
 from wearlytics.session import run_dir
-from wearlytics.sources.exports import raw_table, raw_tables
+from wearlytics.sources.exports import raw_table, raw_tables, read_export
+from wearlytics.sources.tables import publish_tables, write_table
 from wearlytics.streaming import jobs as streaming
 
 
@@ -45,16 +55,49 @@ def load_tracker_exports(spark: SparkSession, d: str) -> DataFrame:
     return cleaning_job.load_tracker_exports(spark, paths, run_dir(spark, "load_tracker_exports"))
 
 
+def _published(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write the tables, publish them once all are complete, and return the first as written."""
+    run = run_dir(spark, "tables")
+    written = {name: write_table(df, f"{run}/{name}") for name, df in tables.items()}
+    publish_tables(spark, written)
+    return spark.read.parquet(next(iter(written.values())))
+
+
 def clean_daily_activity(spark: SparkSession, d: str) -> DataFrame:
-    return _activity(spark, d)
+    """The clean activity table, stored as ``daily_activity``."""
+    return _published(spark, {DAILY_ACTIVITY: _activity(spark, d)})
 
 
 def clean_hourly_steps(spark: SparkSession, d: str) -> DataFrame:
-    return _hourly(spark, d)
+    """The clean hourly table, stored as ``hourly_steps`` beside its quarantine."""
+    quarantine = cleaning.hourly_quarantine(raw_table(spark, d, RAW_HOURLY))
+    return _published(spark, {HOURLY_STEPS: _hourly(spark, d), HOURLY_QUARANTINE: quarantine})
 
 
 def clean_sleep_records(spark: SparkSession, d: str) -> DataFrame:
-    return _sleep(spark, d)
+    """The clean sleep table, stored as ``dailysleep_records``."""
+    return _published(spark, {DAILY_SLEEP: _sleep(spark, d)})
+
+
+def upsert_daily_activity(spark: SparkSession, d: str) -> DataFrame:
+    """``daily_activity`` with a later export merged in; rows of either export without a date are quarantined."""
+    current = _activity(spark, d)
+    later = cleaning.clean_daily_activity(read_export(spark, f"{d}/dailyactivity_later.parquet", RAW_ACTIVITY))
+    undated = current.unionByName(later, allowMissingColumns=True).where("Date IS NULL")
+    merged = maintenance.upsert_daily_activity(current, later)
+    return _published(spark, {DAILY_ACTIVITY: merged, "daily_activity_quarantine": undated})
+
+
+def activity_with_sleep(spark: SparkSession, d: str) -> DataFrame:
+    return act.activity_with_sleep(_activity(spark, d), _sleep(spark, d))
+
+
+def usage_retention(spark: SparkSession, d: str) -> DataFrame:
+    return trends.usage_retention(_activity(spark, d))
+
+
+def step_goal_streaks(spark: SparkSession, d: str) -> DataFrame:
+    return trends.step_goal_streaks(_activity(spark, d))
 
 
 def hourly_quarantine_report(spark: SparkSession, d: str) -> DataFrame:
@@ -202,7 +245,8 @@ def usage_tier_share(spark: SparkSession, d: str) -> DataFrame:
 
 
 def wear_time_detail(spark: SparkSession, d: str) -> DataFrame:
-    return usage.wear_time_detail(_activity(spark, d), _sleep(spark, d))
+    tiers = write_table(usage.usage_tiers(_sleep(spark, d)), run_dir(spark, "usage_tiers"))
+    return usage.wear_time_detail(_activity(spark, d), spark.read.parquet(tiers))
 
 
 def wear_band_share(spark: SparkSession, d: str) -> DataFrame:

@@ -51,7 +51,9 @@ def read_export(spark: SparkSession, path: str, table: str, fmt: str = "parquet"
     """One raw export read from ``path`` in ``fmt`` ('parquet' or 'csv') and typed by name."""
     if fmt == "csv":
         # Every CSV field is read as text; the declared types are applied by name.
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # Files of one folder must agree on their header, or the read fails: Spark
+        # would otherwise take the columns of every file in the first one's order.
+        df = spark.read.options(header=True, inferSchema=False, enforceSchema=False).csv(path)
     elif fmt == "parquet":
         df = spark.read.parquet(path)
     else:

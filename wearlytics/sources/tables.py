@@ -35,8 +35,11 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def publish_table(spark: SparkSession, name: str, path: str) -> None:
     """Point catalog table ``name`` at the Parquet folder ``path`` (an external table).
 
-    Dropping an external table only forgets its name; the files stay.
+    Dropping an external table only forgets its name; the files stay. A managed
+    table would lose its files, so its name is refused.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; rename or drop it before publishing under its name")
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'")
 
