@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wearlytics.llm.text import broadcast_if_small
+from wearlytics.llm.text import broadcast_if_small, stored
 from wearlytics.llm.tokens import TOKENIZER, encoder
 from wearlytics.sources.tables import write_table
 
@@ -91,6 +91,7 @@ def apply_batch(
     with its texts: only ids and counts travel.
     """
     spark = counted.sparkSession
+    counted = stored(counted, "token-counts")  # read several times below; the texts are tokenized once
     id_type = counted.schema["doc_id"].dataType.simpleString()
     ids_known = counted.where("doc_id IS NOT NULL")
     now = ids_known.groupBy("doc_id", "tokenizer").agg(F.max(F.struct("n_tokens", "source", "lang")).alias("x"))
