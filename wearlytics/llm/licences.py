@@ -7,7 +7,8 @@ licence rules, the most specific first; what a rule matches is used up.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,14 +98,47 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
 ] + [(f"CC-{c.upper()}-{v}", (f"CC-{c.upper()}-{v}-name",)) for c in CC_CODES for v in CC_VERSIONS]
 
 
-# A full stop, exclamation or question mark before white space or the end; a
-# colon at the end of a line; a blank line.
-SENTENCE_END = "[.!?]+(?=\\s|$)|:\\s*\\n|\\n\\s*\\n"
+# Sentences may start and end at a line's end, and at a full stop, exclamation or
+# question mark or colon before white space.
+SENTENCE_END = "[.!?:](?!\\S)"
 
+# The patterns below are for normalised text; a space in them also fits a line's end.
+_ANY_WORDS = "\\S++(?: \\S++){0,19}?"
+_INTRODUCTION = (
+    "(?:[a-z0-9] )?"  # the number of a list item
+    "(?:(?:(?!(?:not?|none|nothing|never|neither|if|whether) )\\S++ ){0,12}?"
+    "(?:(?:(?:licensed|released|distributed|published|provided|available|offered|shared|licenses this file to you"
+    "|you (?:can|may) redistribute it and or modify it) under|subject to) (?:the terms (?:and conditions )?of )?))?"
+    "(?:(?:the|an?) )?"
+)
+_AFTER_INTRODUCTION = "(?<=(?:under|of|to) (?:(?:the|an?) )?)"
+_POINTER = "(?: (?:see|https?)(?: \\S++){1,15}?)?"
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^\\p{L}\\p{N}]+", " "))
+
+def normalised(text: Column) -> Column:
+    """Lower case, with single spaces between words and single line feeds between lines and sentences."""
+    lines = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), SENTENCE_END, "\n")
+    spaced = F.regexp_replace(lines, "[^\\p{L}\\p{N}\\n]+", " ")
+    return F.trim(F.regexp_replace(spaced, " ?\\n[ \\n]*+", "\n"))
+
+
+def _words(printed: str) -> tuple[str, ...]:
+    """The normalised words of a known sentence, ``<>`` for each placeholder."""
+    marked = re.sub(r"<\w+>", " <> ", printed.lower().replace("licence", "license"))
+    return tuple(re.findall(r"<>|[^\W_]+", marked))
+
+
+def _any_of(sentences: Iterable[Sequence[str]]) -> str:
+    """A pattern for any of the sentences that looks at shared beginnings once; longer ones are tried first."""
+    by_word: dict[str, list[Sequence[str]]] = {}
+    for first, *rest in sentences:
+        by_word.setdefault(first, []).append(rest)
+    parts = []
+    for word, rests in by_word.items():
+        more = [r for r in rests if r]
+        after = f" {_any_of(more)}" if more else ""
+        parts.append((_ANY_WORDS if word == "<>" else word) + (f"(?:{after})?" if len(more) < len(rests) else after))
+    return f"(?:{'|'.join(parts)})"
 
 
 def find_licences(
@@ -125,21 +159,21 @@ def find_licences(
     ``known`` and ``rules`` are small constants compiled into the query, so each
     document is judged within its row and nothing is shuffled.
     """
-    printed = [(i, s) for i, forms in known.items() for s in forms]
-    table = F.map_from_entries(F.array(*[F.struct(normalised(F.lit(s)), F.lit(i)) for i, s in printed]))
+    ids = {_words(s): i for i, forms in known.items() for s in forms}
+    named = {w[1:]: i for w, i in ids.items() if w[0] == "under"}
+    ids = {w: i for w, i in ids.items() if w[0] != "under"}
+    some = _any_of(ids) + (f"|(?={_any_of(named)}){_AFTER_INTRODUCTION}{_any_of(named)}" if named else "")
+    pattern = f"(?<![^\n]){_INTRODUCTION}({some}){_POINTER}(?![^\n])".replace(" ", "[ \n]")
+    fixed = "\n".join(f"{' '.join(w)}\t{i}" for w, i in (ids | named).items() if "<>" not in w)
+    table = F.str_to_map(F.lit(fixed), F.lit("\n"), F.lit("\t"))
 
     def look_up(sentence: Column) -> Column:
-        return F.try_element_at(table, normalised(sentence))
-
-    def recognised(sentence: Column) -> Column:
-        # A notice may run over several lines, or stand on a line of its own
-        # next to lines that end without a full stop.
-        return F.when(look_up(sentence).isNotNull(), F.array(look_up(sentence))).otherwise(
-            F.transform(F.split(sentence, "\n"), look_up)
-        )
+        one_line = F.translate(sentence, "\n", " ")
+        open_ones = [F.when(one_line.rlike(f"^{_any_of([w])}$"), i) for w, i in ids.items() if "<>" in w]
+        return F.coalesce(F.try_element_at(table, one_line), *open_ones)
 
-    pieces = F.split(F.coalesce(F.col(text_col), F.lit("")), SENTENCE_END)
-    found = F.filter(F.flatten(F.transform(pieces, recognised)), lambda i: i.isNotNull())
+    text = normalised(F.coalesce(F.col(text_col), F.lit("")))
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), look_up)
     df = docs.select(id_col, found.alias("sentence_ids"))
 
     order = F.array(
