@@ -15,12 +15,68 @@ from pyspark.sql import functions as F
 
 # Creative Commons licences: element codes and the versions that have them.
 CC_CODES = ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")
-CC_VERSIONS = ("3.0", "4.0")
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+CC_WORDS = {"by": "Attribution", "sa": "ShareAlike", "nc": "NonCommercial", "nd": "NoDerivatives"}
 
-# Known sentence (as printed) by identifier. Sentences of public licence texts
-# and of the notices their publishers recommend.
+# GNU licences: identifier, full name, short name, version, and the identifiers
+# of the notices for "this version or later" and "this version".
+GNU = (
+    ("GPL-2", "General Public License", "GPL", "2", "GPL-2-later", "GPL-2-only"),
+    ("GPL-3", "General Public License", "GPL", "3", "GPL-free", "GPL-3-only"),
+    ("LGPL-2", "Library General Public License", "LGPL", "2", "LGPL-2-later", "LGPL-2-only"),
+    ("LGPL-2.1", "Lesser General Public License", "LGPL", "2.1", "LGPL-2.1-later", "LGPL-2.1-only"),
+    ("LGPL-3", "Lesser General Public License", "LGPL", "3", "LGPL-3-later", "LGPL-3-only"),
+    ("AGPL-3", "Affero General Public License", "AGPL", "3", "AGPL-3-later", "AGPL-3-only"),
+)
+
+
+def _versions(name: str, version: str) -> list[str]:
+    """The ways to print a licence's name with its version."""
+    numbers = {version, version.removesuffix(".0"), version if "." in version else f"{version}.0"}
+    return [f"{name} {v}{n}" for n in sorted(numbers) for v in ("", "v", "v. ", "version ")]
+
+
+def _gnu_sentences() -> dict[str, tuple[str, ...]]:
+    out = {}
+    for key, full, short, version, later, only in GNU:
+        names = [n for name in (f"GNU {full}", f"GNU {short}", short) for n in _versions(name, version)]
+        names += [f"{g}{short}v{version}" for g in ("", "GNU ")]
+        published = "as published by the Free Software Foundation"
+        out[f"{key}-name"] = tuple(names)
+        out[later] = (
+            *[f"GNU {full} {published}, {either}version {version} of the License, or (at your option) any later version"
+              for either in ("either ", "")],
+            *[f"{n}{end}" for n in names for end in (" or later", "+ or later", " or any later version",
+                                                      " or (at your option) any later version")],
+        )
+        out[only] = (
+            f"GNU {full} {published}; version {version} of the License",
+            f"GNU {full} {published}, version {version}",
+            *[f"{n}{end}" for n in names for end in (" only", f" {published}")],
+        )
+    return out
+
+
+def _cc_names(code: str, version: str) -> tuple[str, ...]:
+    spelled = [CC_WORDS[c] for c in code.split("-")]
+    # Earlier versions print some elements in two words or in another form or order.
+    parted = {"ShareAlike": "Share Alike", "NonCommercial": "Non-Commercial", "NoDerivatives": "No Derivatives"}
+    works = ["NoDerivs" if w == "NoDerivatives" else w for w in spelled]
+    forms = {" ".join(x) for x in (spelled, works, [parted.get(w, w) for w in spelled])}
+    ports = ("", " International", " Unported", " Generic")
+    ends = [f"{port}{end}" for port in ports for end in ("", " License", f" License (CC {code} {version})")]
+    long = [f"Creative Commons {f} {version}{end}" for f in sorted(forms) for end in ends]
+    short = [f"{cc} {code} {version}{end}" for cc in ("CC", "Creative Commons") for end in ends]
+    return tuple(long + short)
+
+
+# Known sentences (as printed) by identifier: sentences of public licence texts,
+# of the notices their publishers recommend, and names of licences. ``<holder>``
+# and the like stand for 1 to 20 words. A name counts alone or as in "this work
+# is licensed under the ..."; one printed here as "under ..." only as the latter.
 SENTENCES: dict[str, tuple[str, ...]] = {
-    "MIT-name": ("Released under the MIT License", "Licensed under the MIT License", "MIT License"),
+    "Reserved": ("All rights reserved", "Copyright <holder> all rights reserved"),
+    "MIT-name": ("MIT License", "MIT License (MIT)", "MIT/Expat License", "Expat License", "under MIT"),
     "MIT-grant": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
@@ -48,40 +104,74 @@ SENTENCES: dict[str, tuple[str, ...]] = {
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
         "following disclaimer in the documentation and/or other materials provided with the distribution",
     ),
-    "BSD-endorse": (
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-        "promote products derived from this software without specific prior written permission",
+    "BSD-advert": (
+        "All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement",
+    ),
+    "BSD-endorse": tuple(
+        f"{names} may be used to endorse or promote products derived from this software without specific prior "
+        "written permission"
+        for names in (
+            "Neither the name of <holder> nor the names of its contributors",
+            "Neither the name of <holder> nor the names of <its> contributors",
+            "Neither the name of <holder> nor the names of any contributors",
+            "Neither the name <holder> nor the names of its contributors",
+            "The names of its contributors",
+            "The name of <holder>",
+        )
     ),
+    "BSD-2-name": ("BSD 2-Clause License", "BSD-2-Clause", "2-clause BSD License", "Simplified BSD License"),
+    "BSD-3-name": ("BSD 3-Clause License", "BSD-3-Clause", "3-clause BSD License", "New BSD License",
+                   "Modified BSD License"),
+    "ISC-name": ("ISC License",),
     "Apache-2.0-name": (
-        "Licensed under the Apache License, Version 2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License",
+        "Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
+        "Apache License Version 2.0, January 2004",
+        "Apache 2.0 License",
+        "Apache Software License 2.0",
+        *_versions("Apache License", "2.0"),
+        *_versions("Apache", "2.0"),
+    ),
+    "Apache-2.0-copy": (
+        "You may obtain a copy of the License at",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "Apache-2.0-copy": ("You may obtain a copy of the License at",),
-    "GPL-2-name": ("This work is licensed under the GNU General Public License, version 2",),
-    "GPL-3-name": ("This work is licensed under the GNU General Public License, version 3",),
-    "GPL-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version",
+    "GPL-name": ("under GNU General Public License", "under GNU GPL", "under GPL"),
+    "MPL-1.1-name": (
+        "Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the "
+        "License",
+        *_versions("Mozilla Public License", "1.1"),
+        *_versions("MPL", "1.1"),
     ),
-    "GPL-2-only": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; version 2 of the License",
+    "MPL-2.0-name": (*_versions("Mozilla Public License", "2.0"), *_versions("MPL", "2.0")),
+    "CC0-name": (
+        "CC0",
+        "CC0 1.0",
+        "CC0 1.0 Universal",
+        "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication",
+        "Creative Commons CC0 1.0 Universal",
+        "Creative Commons CC0 1.0 Universal Public Domain Dedication",
+        "Creative Commons CC0 License",
+        "Creative Commons Zero v1.0 Universal",
     ),
+    "CC0-waiver": (
+        "To the extent possible under law, <author> has waived all copyright and related or neighboring rights to <work>",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+        "rights to this software to the public domain worldwide",
+    ),
+    "Unlicense-name": ("The Unlicense", "Unlicense"),
+    "Unlicense-free": ("This is free and unencumbered software released into the public domain",),
     "PublicDomain-name": ("This work is in the public domain", "This work has been dedicated to the public domain"),
-} | {
-    f"CC-{code.upper()}-{version}-name": (
-        f"Licensed under CC {code.upper()} {version}",
-        f"This work is licensed under CC {code.upper()} {version}",
-    )
-    for code in CC_CODES
-    for version in CC_VERSIONS
+} | _gnu_sentences() | {
+    f"CC-{code.upper()}-{version}-name": _cc_names(code, version) for code in CC_CODES for version in CC_VERSIONS
 }
 
 # Licence and the identifiers that state it, in the order they must follow each
 # other. Rules are tried from first to last.
+RESERVED = "All-Rights-Reserved"
 RULES: list[tuple[str, tuple[str, ...]]] = [
+    ("BSD-4-Clause", ("BSD-grant", "BSD-source", "BSD-binary", "BSD-advert", "BSD-endorse")),
     ("BSD-3-Clause", ("BSD-grant", "BSD-source", "BSD-binary", "BSD-endorse")),
     ("BSD-2-Clause", ("BSD-grant", "BSD-source", "BSD-binary")),
     ("MIT", ("MIT-name", "MIT-grant", "MIT-notice")),
@@ -90,12 +180,25 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
     ("ISC", ("ISC-grant",)),
     ("Apache-2.0", ("Apache-2.0-name", "Apache-2.0-copy")),
     ("Apache-2.0", ("Apache-2.0-name",)),
-    ("GPL-3.0-or-later", ("GPL-free",)),
-    ("GPL-2.0-only", ("GPL-2-only",)),
-    ("GPL-3.0", ("GPL-3-name",)),
-    ("GPL-2.0", ("GPL-2-name",)),
+    ("BSD-3-Clause", ("BSD-3-name",)),
+    ("BSD-2-Clause", ("BSD-2-name",)),
+    ("ISC", ("ISC-name",)),
+    *[
+        (f"{key if '.' in key else key + '.0'}{end}", (sentence,))
+        for key, _, _, _, later, only in GNU
+        for end, sentence in (("-or-later", later), ("-only", only), ("", f"{key}-name"))
+    ],
+    ("GPL", ("GPL-name",)),
+    ("MPL-1.1", ("MPL-1.1-name",)),
+    ("MPL-2.0", ("MPL-2.0-name",)),
+    ("CC0-1.0", ("CC0-waiver",)),
+    ("CC0-1.0", ("CC0-name",)),
+    ("Unlicense", ("Unlicense-free",)),
+    ("Unlicense", ("Unlicense-name",)),
     ("Public-Domain", ("PublicDomain-name",)),
-] + [(f"CC-{c.upper()}-{v}", (f"CC-{c.upper()}-{v}-name",)) for c in CC_CODES for v in CC_VERSIONS]
+] + [(f"CC-{c.upper()}-{v}", (f"CC-{c.upper()}-{v}-name",)) for c in CC_CODES for v in CC_VERSIONS] + [
+    (RESERVED, ("Reserved",))
+]
 
 
 # Sentences may start and end at a line's end, and at a full stop, exclamation or
@@ -192,6 +295,8 @@ def find_licences(
         return F.when(F.contains(state["left"], rule["ids"]), used).otherwise(state)
 
     licences = F.array_distinct(F.aggregate(order, start, apply, lambda state: state["found"]))
+    # Beside a licence, reserved rights are part of the copyright line.
+    licences = F.when(F.size(licences) > 1, F.array_remove(licences, RESERVED)).otherwise(licences)
     none = F.array().cast("array<string>")
     return df.select(
         id_col, F.when(F.size("sentence_ids") > 0, licences).otherwise(none).alias("licences"), "sentence_ids"
