@@ -46,7 +46,7 @@ def _gnu_sentences() -> dict[str, tuple[str, ...]]:
         out[later] = (
             *[f"GNU {full} {published}, {either}version {version} of the License, or (at your option) any later version"
               for either in ("either ", "")],
-            *[f"{n}{end}" for n in names for end in (" or later", "+ or later", " or any later version",
+            *[f"{n}{end}" for n in names for end in (" or later", " or any later version",
                                                       " or (at your option) any later version")],
         )
         out[only] = (
@@ -109,15 +109,15 @@ SENTENCES: dict[str, tuple[str, ...]] = {
         "acknowledgement",
     ),
     "BSD-endorse": tuple(
-        f"{names} may be used to endorse or promote products derived from this software without specific prior "
+        f"{names} be used to endorse or promote products derived from this software without specific prior "
         "written permission"
         for names in (
-            "Neither the name of <holder> nor the names of its contributors",
-            "Neither the name of <holder> nor the names of <its> contributors",
-            "Neither the name of <holder> nor the names of any contributors",
-            "Neither the name <holder> nor the names of its contributors",
-            "The names of its contributors",
-            "The name of <holder>",
+            "Neither the name of <holder> nor the names of its contributors may",
+            "Neither the name of <holder> nor the names of <its> contributors may",
+            "Neither the name of <holder> nor the names of any contributors may",
+            "Neither the name <holder> nor the names of its contributors may",
+            "The names of its contributors may not",
+            "The name of <holder> may not",
         )
     ),
     "BSD-2-name": ("BSD 2-Clause License", "BSD-2-Clause", "2-clause BSD License", "Simplified BSD License"),
