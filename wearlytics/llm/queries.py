@@ -16,6 +16,7 @@ from wearlytics.llm import (
     mixing,
     personal_data,
     quality,
+    secret_scan,
     simhash,
     token_files,
     token_totals,
@@ -123,3 +124,18 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     made = chat.format_conversations(conversations).select("conv_id", "formatted", "loss")
     ddl = f"conv_id {made.schema['conv_id'].dataType.simpleString()}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
     return made.mapInArrow(each, ddl + "loss_sha256 string, formatted_chars bigint")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, places and a digest of the secrets in every document."""
+    spans = F.col("spans")
+    counts = [
+        F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS
+    ]
+    base = F.filter(spans, lambda s: s["kind"] != "novel")
+    return secret_scan.find_secrets(table(spark, folder, "documents")).select(
+        "doc_id",
+        *counts,
+        F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
+        secret_scan.span_list(spans).alias("spans"),
+    )
