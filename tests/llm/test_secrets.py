@@ -6,7 +6,7 @@ import random
 import re
 import string
 
-from wearlytics.llm import secret_scan
+from wearlytics.llm import queries, secret_scan
 
 CODE = """class Client:
     def __init__(self, user, region="north"):
@@ -53,3 +53,14 @@ def test_random_strings_are_novel_and_names_are_not(spark):
         want.append((i // 2, [("novel", *m.span()) for m in re.finditer(re.escape(hidden[i] if i < len(hidden) else hidden[0]), t or "")] if novel else []))
     assert found == sorted(want)
     assert secret_scan.find_secrets(docs.limit(0)).collect() == []
+
+
+def test_query_counts_the_spans_of_whole_texts(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = queries.secret_spans(spark, folder).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        kinds = [kind for kind, _, _ in secret_scan.base_spans(texts[r.doc_id])]
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(map(kinds.count, secret_scan.BASE_KINDS))
+        assert len(r.spans.split(",")) == len(kinds) + r.n_novel or not r.spans

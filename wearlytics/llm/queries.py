@@ -129,8 +129,9 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, places and a digest of the secrets in every document."""
     spans = F.col("spans")
+    kinds = F.transform(spans, lambda s: s["kind"])
     counts = [
-        F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS
+        (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS
     ]
     base = F.filter(spans, lambda s: s["kind"] != "novel")
     return secret_scan.find_secrets(table(spark, folder, "documents")).select(
