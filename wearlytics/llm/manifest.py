@@ -144,11 +144,15 @@ def audit(
     ordered by their leaves, so repeated runs agree. An empty table gives no rows.
     """
     copy = [F.col((received or {}).get(f, f)) for f in fields]
-    leaves = docs.select(
-        F.col(source_col).alias("family"),
-        F.col(id_col).alias("id"),
-        leaf_digest([F.col(f) for f in fields]).alias("digest"),
-        leaf_digest(copy).alias("copy"),
+    # Written first: sorting looks at its input twice, and only the digests are worth that.
+    leaves = stored(
+        docs.select(
+            F.col(source_col).alias("family"),
+            F.col(id_col).alias("id"),
+            leaf_digest([F.col(f) for f in fields]).alias("digest"),
+            leaf_digest(copy).alias("copy"),
+        ),
+        "leaf-digests",
     )
     levels, subroots = tree(numbered(leaves, ["id", "digest", "copy"], "leaves"), "source-tree")
     sources = subroots.select(F.lit(0).alias("family"), F.col("family").alias("source"), "digest")
