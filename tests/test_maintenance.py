@@ -110,6 +110,18 @@ def test_upsert_takes_the_latest_whole_row_per_user_day(spark):
     assert_same_rows(spark_rows(maintenance.upsert_daily_activity(merged, later)), spark_rows(merged))
 
 
+def test_publishing_again_switches_the_table_without_dropping_it(spark):
+    folder = tempfile.mkdtemp(prefix="versions-")
+    for name, df in (("a", spark.range(3)), ("b", spark.range(5)), ("c", spark.range(2).selectExpr("id", "1 AS extra"))):
+        df.write.parquet(f"{folder}/{name}")
+    publish_table(spark, "versioned", f"{folder}/a")
+    reader = spark.table("versioned")
+    publish_table(spark, "versioned", f"{folder}/b")
+    assert (reader.count(), spark.table("versioned").count()) == (3, 5)
+    publish_table(spark, "versioned", f"{folder}/c")
+    assert spark.table("versioned").columns == ["id", "extra"]
+
+
 def test_a_managed_table_is_never_replaced(spark):
     spark.sql("CREATE TABLE kept_table USING parquet AS SELECT 1 AS x")
     try:

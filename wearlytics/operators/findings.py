@@ -7,14 +7,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlytics.functions.labels import usage_tier
+from wearlytics.functions.labels import STEP_GOAL, usage_tier
 from wearlytics.functions.measures import percentage
 from wearlytics.operators.activity import user_activity_level
 from wearlytics.operators.cleaning import CLEAN_ACTIVITY_CTE, CLEAN_SLEEP_CTE
 from wearlytics.operators.usage import usage_tiers
 
 SHORT_SLEEP_MINUTES = 480  # eight hours
-STEP_GOAL = 8000  # daily steps
 
 
 def _share_below(per_user_mean: DataFrame, limit: float) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
+from wearlytics.functions.labels import STEP_GOAL
 from wearlytics.operators.cleaning import CLEAN_ACTIVITY_CTE
 
-STEP_GOAL = 8000
-
 
 def usage_retention(activity: DataFrame) -> DataFrame:
     """Per day since a user's first: users who could still be active then, and those who are.

@@ -4,14 +4,12 @@ deduplicated sleep merges, and a date-partitioned export of hourly steps.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlytics.operators.cleaning import CLEAN_HOURLY_CTE, clean_sleep_records
+from wearlytics.operators.cleaning import CLEAN_HOURLY_CTE
 from wearlytics.schemas import SLEEP_KEY
+from wearlytics.sources.batches import BatchStore, Change
 
 # ---------------------------------------------------------------- upsert
 
@@ -42,52 +40,46 @@ def upsert_daily_activity(current: DataFrame, later: DataFrame, order_col: str =
 
 # ---------------------------------------------------------------- sleep merge
 
-SEEN = "seen"  # folder of distinct raw sleep rows merged so far
+SEEN = "seen"  # distinct raw sleep rows merged so far, by night
+SEEN_ROWS = (
+    "Id long, SleepDay timestamp_ntz, TotalSleepRecords int, TotalMinutesAsleep int, TotalTimeInBed int, night date"
+)
+
 
+def write_unseen(store: BatchStore, batch: DataFrame) -> Change:
+    """Write the distinct raw sleep rows of a batch that the store does not hold yet (NULLs equal).
 
-def _night(c: str = "SleepDay"):
-    return F.to_date(F.col(c)).alias("night")
+    Only the nights that the batch mentions are read.
+    """
+    rows = batch.select(*SLEEP_KEY).dropDuplicates().withColumn("night", F.to_date("SleepDay"))
+    # The nights of one batch: a handful of calendar days, bounded by the period it covers.
+    nights = [r["night"] for r in rows.select("night").distinct().collect()]
+    seen = store.read(SEEN, nights)
+    new = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in SLEEP_KEY], "left_anti")
+    return store.write(SEEN, new, [], replaces=False)
+
+
+def sleep_store(spark: SparkSession, store_dir: str) -> BatchStore:
+    return BatchStore(spark, store_dir, {SEEN: SEEN_ROWS})
 
 
 def merge_sleep_batch(spark: SparkSession, store_dir: str, batch: DataFrame) -> int:
     """Merge one raw sleep batch into the deduplicated store; returns rows added.
 
-    The store keeps each distinct raw row once, partitioned by night. A batch
-    is first deduplicated, then anti-joined (NULLs equal) against only the
-    store partitions of the nights it contains, and the new rows appended.
-    Merging a batch again, or re-running it after a stop, adds nothing.
+    The store keeps each distinct raw row once. Merging a batch again, or running
+    it again after a stop, adds nothing.
     """
-    rows = batch.select(*SLEEP_KEY).dropDuplicates().withColumn("night", _night())
-    # The nights of one batch: a handful of calendar days, bounded by the period it covers.
-    nights = [r["night"] for r in rows.select("night").distinct().collect()]
-    seen_path = f"{store_dir}/{SEEN}"
-    try:
-        seen = spark.read.parquet(seen_path)
-    except AnalysisException:  # no batch merged yet
-        seen = None
-    new = rows
-    if seen is not None:
-        dated = [n for n in nights if n is not None]
-        cond = F.col("night").isin(dated) if dated else F.lit(False)
-        if None in nights:
-            cond = cond | F.col("night").isNull()
-        prior = seen.where(cond)
-        on = [rows[c].eqNullSafe(prior[c]) for c in SLEEP_KEY]
-        new = rows.join(prior, on, "left_anti")
-    # Materialise the new rows in a folder of their own before they join the store.
-    staged = f"{store_dir}/_staged/{uuid.uuid4().hex}"
-    new.write.mode("errorifexists").parquet(staged)
-    added = spark.read.parquet(staged)
-    count = added.count()
+    store = sleep_store(spark, store_dir)
+    new = write_unseen(store, batch)
+    count = store.written(new).count()
     if count:
-        added.write.mode("append").partitionBy("night").parquet(seen_path)
+        store.commit("sleep", [new])
     return count
 
 
 def sleep_store_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """The clean sleep table held by a store: each merged raw row, night cut to a date."""
-    seen = spark.read.parquet(f"{store_dir}/{SEEN}").select(*SLEEP_KEY)
-    return clean_sleep_records(seen)
+    return sleep_store(spark, store_dir).read(SEEN).select("Id", F.col("night").alias("Date"), *SLEEP_KEY[2:])
 
 
 # ---------------------------------------------------------------- export
@@ -102,7 +94,8 @@ def export_hourly_by_date(spark: SparkSession, hourly: DataFrame, path: str) ->
     """
     out = hourly.withColumn("Date", F.to_date("Date_time"))
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", F.col("Date"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("Date")
         .parquet(path)

@@ -331,13 +331,15 @@ def _stream_source(spark: SparkSession, d: str, table: str) -> DataFrame:
 def stream_hourly_ingest(spark: SparkSession, d: str) -> DataFrame:
     out = run_dir(spark, "stream_hourly_ingest")
     streaming.run_to_end(streaming.stream_hourly_ingest(_stream_source(spark, d, RAW_HOURLY), out))
-    return spark.read.parquet(f"{out}/hourly_steps")
+    publish_tables(spark, {t: f"{out}/{t}" for t in (HOURLY_STEPS, HOURLY_QUARANTINE)})
+    return spark.table(HOURLY_STEPS)
 
 
 def stream_sleep_dedup(spark: SparkSession, d: str) -> DataFrame:
     out = run_dir(spark, "stream_sleep_dedup")
     streaming.run_to_end(streaming.stream_sleep_dedup(_stream_source(spark, d, RAW_SLEEP), out))
-    return spark.read.parquet(f"{out}/dailysleep_records")
+    publish_tables(spark, {DAILY_SLEEP: f"{out}/{DAILY_SLEEP}"})
+    return spark.table(DAILY_SLEEP)
 
 
 def stream_usage_tiers(spark: SparkSession, d: str) -> DataFrame:
@@ -352,6 +354,12 @@ def stream_daily_steps(spark: SparkSession, d: str) -> DataFrame:
     return streaming.current_daily_steps(spark, out)
 
 
+def stream_step_goal_reached(spark: SparkSession, d: str) -> DataFrame:
+    out = run_dir(spark, "stream_step_goal_reached")
+    streaming.run_to_end(streaming.stream_step_goal_reached(_stream_source(spark, d, RAW_HOURLY), out))
+    return streaming.current_step_goal_reached(spark, out)
+
+
 def stream_time_of_day_profile(spark: SparkSession, d: str) -> DataFrame:
     out = run_dir(spark, "stream_time_of_day_profile")
     streaming.run_to_end(streaming.stream_time_of_day_profile(_stream_source(spark, d, RAW_HOURLY), out))

@@ -9,6 +9,7 @@ versions are left in place; nothing here deletes data.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,15 +36,29 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def publish_table(spark: SparkSession, name: str, path: str) -> None:
     """Point catalog table ``name`` at the Parquet folder ``path`` (an external table).
 
+    A table that has the same columns already is switched to the new folder in one
+    step, so readers always find it. Otherwise it is dropped and created again.
     Dropping an external table only forgets its name; the files stay. A managed
     table would lose its files, so its name is refused.
     """
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} is a managed table; rename or drop it before publishing under its name")
+    if spark.catalog.tableExists(name) and not any(c.isPartition for c in spark.catalog.listColumns(name)):
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+            return
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'")
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder that catalog table ``name`` points at, without scheme and host; None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    told = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").first()
+    return urlsplit(told.data_type).path if told else None
+
+
 def publish_tables(spark: SparkSession, written: Mapping[str, str]) -> None:
     """Publish several written tables; call only once all of them are complete."""
     for name, path in written.items():
