@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearlytics.operators import activity as act
-from wearlytics.operators import approx, cleaning, findings, hourly, segments, trends, usage
+from wearlytics.operators import approx, cleaning, findings, forecasts, hourly, segments, trends, usage
+from wearlytics.plans import checks, maintenance, reports
 from wearlytics.plans import cleaning as cleaning_job
-from wearlytics.plans import maintenance
 from wearlytics.schemas import (
     DAILY_ACTIVITY,
     DAILY_SLEEP,
@@ -167,6 +167,36 @@ def export_hourly_by_date(spark: SparkSession, d: str) -> DataFrame:
     return maintenance.export_hourly_by_date(spark, _hourly(spark, d), out)
 
 
+def validate_exports(spark: SparkSession, d: str) -> DataFrame:
+    return checks.validate_exports(spark, raw_tables(spark, d), run_dir(spark, "validate_exports"))
+
+
+def split_shared_accounts(spark: SparkSession, d: str) -> DataFrame:
+    return checks.split_shared_accounts(spark, raw_tables(spark, d), run_dir(spark, "split_shared_accounts"))
+
+
+# ---------------------------------------------------------------- reports and forecasts
+
+
+def publish_usage_report(spark: SparkSession, d: str) -> DataFrame:
+    return reports.publish_usage_report(spark, raw_tables(spark, d), run_dir(spark, "usage_report"))
+
+
+def restate_usage_report(spark: SparkSession, d: str) -> DataFrame:
+    """The report's figures before and after the later exports in the folder."""
+    activity = read_export(spark, f"{d}/dailyactivity_later.parquet", RAW_ACTIVITY)
+    sleep = read_export(spark, f"{d}/sleepday_batches.parquet", RAW_SLEEP)
+    return reports.restate_usage_report(spark, raw_tables(spark, d), activity, sleep, run_dir(spark, "restated_report"))
+
+
+def forecast_week_wear(spark: SparkSession, d: str) -> DataFrame:
+    return forecasts.forecast_week_wear(_activity(spark, d), run_dir(spark, "week_wear"))
+
+
+def forecast_step_goal(spark: SparkSession, d: str) -> DataFrame:
+    return forecasts.forecast_step_goal(_hourly(spark, d), run_dir(spark, "step_goal"))
+
+
 # ---------------------------------------------------------------- activity
 
 
