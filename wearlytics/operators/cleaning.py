@@ -281,9 +281,13 @@ SELECT COALESCE(SUM(n), 0)::BIGINT AS rows, COUNT(*)::BIGINT AS groups,
 
 
 def inspect_users(raw_sleep: DataFrame, ids: Iterable | DataFrame) -> DataFrame:
-    """All raw sleep rows of the chosen users, ordered by time in bed (NULLs first)."""
+    """All raw sleep rows of the chosen users, ordered by time in bed (NULLs first).
+
+    The other columns break ties, which also lets the sort spread equal times over
+    several tasks.
+    """
     five = raw_sleep.select(*SLEEP_KEY)
-    return filter_in(five, "Id", ids).orderBy(F.asc_nulls_first("TotalTimeInBed"))
+    return filter_in(five, "Id", ids).orderBy(F.asc_nulls_first("TotalTimeInBed"), *SLEEP_KEY[:-1])
 
 
 def users_with_duplicates(raw_sleep: DataFrame) -> DataFrame:

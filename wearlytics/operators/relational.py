@@ -19,6 +19,11 @@ def _require(df: DataFrame, name: str) -> str:
     raise ValueError(f"column {name!r} not found among {df.columns}")
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def update_column(df: DataFrame, col: str, expr: Column) -> DataFrame:
     """Replace a column's value in every row, keeping its position."""
     actual = _require(df, col)
@@ -28,7 +33,7 @@ def update_column(df: DataFrame, col: str, expr: Column) -> DataFrame:
 def retype_column(df: DataFrame, col: str, dtype: str) -> DataFrame:
     """Change a column's type in place; values that cannot take it become NULL."""
     actual = _require(df, col)
-    return df.withColumn(actual, F.col(actual).try_cast(dtype))
+    return df.withColumn(actual, column(actual).try_cast(dtype))
 
 
 def change_column(df: DataFrame, old: str, new: str, dtype: str | None = None) -> DataFrame:
@@ -41,10 +46,10 @@ def change_column(df: DataFrame, old: str, new: str, dtype: str | None = None) -
     cols = []
     for c in df.columns:
         if c == actual:
-            v = F.col(c) if dtype is None else F.col(c).cast(dtype)
+            v = column(c) if dtype is None else column(c).cast(dtype)
             cols.append(v.alias(new))
         else:
-            cols.append(F.col(c))
+            cols.append(column(c))
     return df.select(*cols)
 
 
@@ -74,24 +79,24 @@ def expand_rows(
 ) -> DataFrame:
     """Emit ``count_col`` copies of each row, optionally numbered from ``start``.
 
-    A row with a huge count is first cut into chunks of ``chunk_rows``, and the
-    chunks are spread over the cluster before they are expanded, so no single
-    task has to produce a whole hot group. The count column is dropped.
+    Rows are expanded where they are. Only one with more than ``chunk_rows`` copies
+    is first cut into chunks that are spread over the cluster, so no single task
+    has to produce a whole hot group. The count column is dropped.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keep = [c for c in df.columns if c != count_col]
     n = F.col(count_col).cast("long")
-    chunks = df.where(n > 0).withColumn(
-        "__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows)))
-    )
+    zero = F.lit(0).cast("long")
+    chunks = df.where(n > chunk_rows).withColumn("__chunk", F.explode(F.sequence(zero, F.floor((n - 1) / chunk_rows))))
     # An explicit partition count keeps adaptive execution from merging the
     # small chunk rows back into one task.
-    chunks = chunks.repartition(parts, *[F.col(c) for c in keep], F.col("__chunk"))
+    chunks = chunks.repartition(parts, *[column(c) for c in keep], F.col("__chunk"))
+    both = df.where(n.between(1, chunk_rows)).withColumn("__chunk", zero).unionByName(chunks)
     first = F.col("__chunk") * chunk_rows
     last = F.least(first + chunk_rows, n) - 1
-    out = chunks.withColumn("__i", F.explode(F.sequence(first, last)))
-    cols = [F.col(c) for c in keep]
+    out = both.withColumn("__i", F.explode(F.sequence(first, last)))
+    cols = [column(c) for c in keep]
     if index_col is not None:
         cols.append((F.col("__i") + start).cast("int").alias(index_col))
     return out.select(*cols)

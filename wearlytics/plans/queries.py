@@ -80,8 +80,9 @@ def clean_sleep_records(spark: SparkSession, d: str) -> DataFrame:
 
 
 def upsert_daily_activity(spark: SparkSession, d: str) -> DataFrame:
-    """``daily_activity`` with a later export merged in; rows of either export without a date are quarantined."""
-    current = _activity(spark, d)
+    """Store ``daily_activity``, then merge a later export into it; rows of either without a date are quarantined."""
+    clean_daily_activity(spark, d)
+    current = spark.table(DAILY_ACTIVITY)
     later = cleaning.clean_daily_activity(read_export(spark, f"{d}/dailyactivity_later.parquet", RAW_ACTIVITY))
     undated = current.unionByName(later, allowMissingColumns=True).where("Date IS NULL")
     merged = maintenance.upsert_daily_activity(current, later)
