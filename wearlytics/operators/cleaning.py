@@ -118,6 +118,27 @@ def clean_hourly_steps(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+UNREAD = "unread_hour"
+
+
+def clean_hourly_with_text(raw: DataFrame) -> DataFrame:
+    """``clean_hourly_steps`` with one more column: the hour text where it could not be read, else NULL.
+
+    One parse serves both the clean table and its quarantine.
+    """
+    actual = _require(raw, "ActivityHour")
+    clean = clean_hourly_steps(raw.withColumn(UNREAD, F.col(actual)))
+    return clean.withColumn(UNREAD, F.when(F.col("Date_time").isNull(), F.col(UNREAD)))
+
+
+def quarantine_of(clean: DataFrame) -> DataFrame:
+    """The raw rows whose hour text could not be read, from the rows of ``clean_hourly_with_text``."""
+    unread = clean.where(F.col(UNREAD).isNotNull())
+    return unread.select(
+        *[F.col(UNREAD).alias("ActivityHour") if c == "Date_time" else F.col(f"`{c}`") for c in clean.columns if c != UNREAD]
+    )
+
+
 def hourly_quarantine(raw: DataFrame) -> DataFrame:
     """Raw hourly rows whose non-null ActivityHour text cannot be read."""
     actual = _require(raw, "ActivityHour")

@@ -18,10 +18,12 @@ from wearlytics.operators.cleaning import (
     CLEAN_ACTIVITY_CTE,
     CLEAN_HOURLY_CTE,
     CLEAN_SLEEP_CTE,
+    UNREAD,
     clean_daily_activity,
     clean_hourly_steps,
+    clean_hourly_with_text,
     clean_sleep_records,
-    hourly_quarantine,
+    quarantine_of,
 )
 from wearlytics.schemas import (
     DAILY_ACTIVITY,
@@ -33,7 +35,7 @@ from wearlytics.schemas import (
     RAW_SLEEP,
 )
 from wearlytics.sources.exports import read_export
-from wearlytics.sources.tables import publish_tables, write_table
+from wearlytics.sources.tables import publish_table, publish_tables, write_table
 
 
 def load_tracker_exports(
@@ -80,15 +82,17 @@ def clean_tables(
     activity, hourly, sleep = raw[RAW_ACTIVITY], raw[RAW_HOURLY], raw[RAW_SLEEP]
     cleaned = {
         DAILY_ACTIVITY: clean_daily_activity(activity),
-        HOURLY_STEPS: clean_hourly_steps(hourly, strict=strict),
+        HOURLY_STEPS: clean_hourly_steps(hourly, strict=True) if strict else clean_hourly_with_text(hourly),
         DAILY_SLEEP: clean_sleep_records(sleep),
     }
-    if not strict:
-        cleaned[HOURLY_QUARANTINE] = hourly_quarantine(hourly)
     run = f"{out_dir}/{uuid.uuid4().hex}"
     written = {name: write_table(df, f"{run}/{name}") for name, df in cleaned.items()}
+    if not strict:
+        set_aside = quarantine_of(spark.read.parquet(written[HOURLY_STEPS]))
+        written[HOURLY_QUARANTINE] = write_table(set_aside, f"{run}/{HOURLY_QUARANTINE}")
     if publish:
-        publish_tables(spark, written)
+        for name, path in written.items():
+            publish_table(spark, name, path, without=UNREAD)
 
     date_col = {DAILY_ACTIVITY: "Date", HOURLY_STEPS: "Date_time", DAILY_SLEEP: "Date"}
     source = {DAILY_ACTIVITY: activity, HOURLY_STEPS: hourly, DAILY_SLEEP: sleep}

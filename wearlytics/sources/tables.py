@@ -33,22 +33,26 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return path
 
 
-def publish_table(spark: SparkSession, name: str, path: str) -> None:
+def publish_table(spark: SparkSession, name: str, path: str, without: str | None = None) -> None:
     """Point catalog table ``name`` at the Parquet folder ``path`` (an external table).
 
     A table that has the same columns already is switched to the new folder in one
     step, so readers always find it. Otherwise it is dropped and created again.
     Dropping an external table only forgets its name; the files stay. A managed
-    table would lose its files, so its name is refused.
+    table would lose its files, so its name is refused. Column ``without`` of the
+    files is not part of the table.
     """
+    schema = spark.read.parquet(path).schema
+    schema = T.StructType([f for f in schema.fields if f.name != without])
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} is a managed table; rename or drop it before publishing under its name")
     if spark.catalog.tableExists(name) and not any(c.isPartition for c in spark.catalog.listColumns(name)):
-        if spark.table(name).schema == spark.read.parquet(path).schema:
+        if spark.table(name).schema == schema:
             spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
             return
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'")
+    columns = "" if without is None else f"({schema.toDDL()})"
+    spark.sql(f"CREATE TABLE {_quote(name)} {columns} USING parquet LOCATION '{path}'")
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
