@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from wearlytics.llm import codec, token_files, token_totals
+from wearlytics.llm import codec, token_files, token_totals, tokens
 from wearlytics.llm.tokens import encoder
 from wearlytics.session import run_dir
 
+PLAIN = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER))
+
 
 def whole(text: str | None) -> list[int]:
-    return encoder().tokenizer.encode(text or "", add_special_tokens=False).ids
+    return PLAIN.encode(text or "", add_special_tokens=False).ids
+
+
+def test_pieces_are_right_whatever_is_kept(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_PIECES", 20)
+    monkeypatch.setattr(tokens, "CHARS_AT_ONCE", 50)
+    rng = random.Random(2)
+    texts = [" ".join(f"w{int(rng.expovariate(0.05))}" for _ in range(rng.randint(0, 30))) for _ in range(200)]
+    own = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(texts)] == [whole(t) for t in texts]
 
 
 @settings(max_examples=300, deadline=None)

@@ -27,7 +27,7 @@ ORDER0_BITS, SHARES = 21, 64
 MIX_BITS = ORDER0_BITS + SHARES.bit_length() - 1
 SURE = 7  # highest confidence in an expected id
 MAX_ID = (1 << ORDER0_BITS - 1) - 1
-MAX_LANES = 4096
+MAX_LANES, LANE_IDS = 4096, 512  # ids side by side, and ids of each lane in a block with fewer lanes
 REFRESH = 64  # steps after which the distributions are worked out anew; sooner at the start
 LOW32 = np.uint64(0xFFFFFFFF)
 S32 = np.uint64(32)
@@ -44,9 +44,9 @@ class Model:
         self.alphabet = alphabet
         self.counts = np.zeros(alphabet, np.int64)
         # Expected ids with the confidence in the lowest three bits.
-        self.after_one = np.zeros(alphabet, np.int64)
-        self.after_two = np.zeros(1 << max(8, min(20, n.bit_length())), np.int64)
-        self.last = np.zeros(lanes, np.int64)
+        self.after_one = np.zeros(alphabet, np.int32)
+        self.after_two = np.zeros(1 << max(8, min(20, n.bit_length())), np.int32)
+        self.last = np.zeros(lanes, np.int32)
         self.place = np.zeros(lanes, np.int64)
         # By the two confidences: expectations that failed, came true for order 1, for order 2.
         self.outcomes = np.tile(np.array([8, 1, 1], np.int64), ((SURE + 1) ** 2, 1))
@@ -65,11 +65,13 @@ class Model:
         whole = 1 << ORDER0_BITS
         each = 1 + self.counts * (whole - self.alphabet) // max(1, int(self.counts.sum()))
         each[-1] += whole - each.sum()
-        self.below = np.append(0, np.cumsum(each))
+        # The mixture adds up to 1 << MIX_BITS, so all its parts fit in 32 bits.
+        self.width = each.astype(np.int32)
+        self.below = (np.cumsum(each) - each).astype(np.int32)
         self.owner = None  # which id each point of the distribution belongs to; only a decoder asks
         shares = self.outcomes[:, 1:] * (SHARES - 2) // self.outcomes.sum(axis=1, keepdims=True)
-        self.weight1, self.weight2 = np.ascontiguousarray(shares.T) << ORDER0_BITS
-        self.weight0 = SHARES - shares.sum(axis=1)
+        self.weight1, self.weight2 = np.ascontiguousarray(shares.T.astype(np.int32)) << ORDER0_BITS
+        self.weight0 = (SHARES - shares.sum(axis=1)).astype(np.int32)
 
     def expect(self) -> None:
         """Look up the expected ids of every lane and their weights."""
@@ -80,22 +82,25 @@ class Model:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids' intervals in the mixture."""
-        start = self.below[ids]
-        width = self.w0 * (self.below[ids + 1] - start) + self.w1 * (self.id1 == ids) + self.w2 * (self.id2 == ids)
-        return self.w0 * start + self.w1 * (self.id1 < ids) + self.w2 * (self.id2 < ids), width
+        start = self.w0 * self.below[ids] + self.w1 * (self.id1 < ids) + self.w2 * (self.id2 < ids)
+        return start, self.w0 * self.width[ids] + self.w1 * (self.id1 == ids) + self.w2 * (self.id2 == ids)
 
-    def find(self, at: np.ndarray) -> np.ndarray:
-        """The ids whose intervals hold the given points."""
+    def find(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids whose intervals hold the given points, with the start and width of those intervals."""
         start1, width1 = self.interval(self.id1)
         start2, width2 = self.interval(self.id2)
         past1, past2 = at >= start1 + width1, at >= start2 + width2
-        ids = np.where((at >= start1) & ~past1, self.id1, self.id2)
-        rest = np.flatnonzero(((at < start1) | past1) & ((at < start2) | past2))
-        point = at[rest] - self.w1[rest] * past1[rest] - self.w2[rest] * past2[rest]
+        first = (at >= start1) & ~past1
+        ids, start, width = (
+            np.where(first, a, b) for a, b in ((self.id1, self.id2), (start1, start2), (width1, width2))
+        )
+        rest = np.flatnonzero(~first & ((at < start2) | past2))
         if self.owner is None:
-            self.owner = np.repeat(np.arange(self.alphabet, dtype=np.int32), np.diff(self.below))
-        ids[rest] = self.owner[point // self.w0[rest]]
-        return ids
+            self.owner = np.repeat(np.arange(self.alphabet, dtype=np.int32), self.width)
+        w0, before = self.w0[rest], self.w1[rest] * past1[rest] + self.w2[rest] * past2[rest]
+        found = self.owner[(at[rest] - before) // w0]
+        ids[rest], start[rest], width[rest] = found, w0 * self.below[found] + before, w0 * self.width[found]
+        return ids, start, width
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in one id of every lane."""
@@ -105,7 +110,8 @@ class Model:
         self.after_two[self.place] = np.where(hit2, np.minimum(self.entry2 + 1, fresh | SURE), fresh)
         self.seen.append(ids)
         self.judged.append(self.sure * 3 + np.where(hit2, 2, hit1))
-        self.place = (self.last * 0x9E3779B1 + ids * 0x85EBCA6B >> 7) & (len(self.after_two) - 1)
+        pair = self.last.astype(np.int64) * 0x9E3779B1 + ids.astype(np.int64) * 0x85EBCA6B
+        self.place = (pair >> 7) & (len(self.after_two) - 1)
         self.last = ids
         self.steps += 1
         if self.steps % REFRESH == 0 or self.steps < REFRESH and self.steps & (self.steps - 1) == 0:
@@ -115,8 +121,8 @@ class Model:
 def _narrow(low: np.ndarray, span: np.ndarray, start: np.ndarray, width: np.ndarray) -> np.ndarray:
     """Narrow every lane's range to an interval, in place; the lanes that must shift out a word."""
     step = span >> np.uint64(MIX_BITS)
-    low += step * start.view(np.uint64)
-    np.multiply(step, width.view(np.uint64), out=span)
+    low += step * start.astype(np.uint64)
+    np.multiply(step, width.astype(np.uint64), out=span)
     return np.flatnonzero(span <= LOW32)
 
 
@@ -140,9 +146,9 @@ def encode(ids: np.ndarray) -> bytes:
     alphabet = int(ids.max()) + 1
     if alphabet > MAX_ID + 1:
         raise ValueError(f"token ids above {MAX_ID} cannot be stored")
-    lanes = min(MAX_LANES, int(n**0.5))
+    lanes = min(MAX_LANES, -(-n // LANE_IDS))
     steps = -(-n // lanes)
-    table = np.zeros(steps * lanes, np.int64)
+    table = np.zeros(steps * lanes, np.int32)
     table[:n] = ids
     model = Model(alphabet, lanes, n)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
@@ -187,9 +193,9 @@ def decode(block: bytes) -> np.ndarray:
     table = np.empty((steps, lanes), "<u4")
     for step in range(steps):
         model.expect()
-        ids = model.find((offset // (span >> np.uint64(MIX_BITS))).view(np.int64))
-        start, width = model.interval(ids)
-        offset -= (span >> np.uint64(MIX_BITS)) * start.view(np.uint64)
+        share = span >> np.uint64(MIX_BITS)
+        ids, start, width = model.find((offset // share).astype(np.int32))
+        offset -= share * start.astype(np.uint64)
         full = _narrow(low, span, start, width)
         _shift(low, span, full)
         offset[full] = (offset[full] << S32) | words[following[full]]

@@ -19,7 +19,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
-MAX_PIECES = 400_000
+MAX_PIECES = 700_000
 CHARS_AT_ONCE = 1_000_000
 SPACE_IN_A_ROW = re.compile(r" (?!\S)")
 
@@ -30,7 +30,6 @@ class Encoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         told = json.loads(self.tokenizer.to_str())
         split = told["pre_tokenizer"] or {}
         self.by_piece = (
@@ -38,13 +37,16 @@ class Encoder:
             and split.get("type") == "ByteLevel"
             and split.get("use_regex") is True
             and split.get("add_prefix_space") is False
-            and all(t["special"] for t in told["added_tokens"])
         )
+        # Tokens that are found in the text before it is split; a text with one is encoded whole.
+        self.added = [t["content"] for t in told["added_tokens"]]
         # The ids whose token starts with a space, which this kind of tokenizer writes as a G with a dot.
         spaced = [i for token, i in self.tokenizer.get_vocab().items() if token[0] == "Ġ"]
         self.starts_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.starts_piece[spaced] = True
+        # The pieces met lately, and those met in the period before.
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -79,14 +81,17 @@ class Encoder:
         if not self.by_piece:
             yield from map(np.ndarray.tobytes, self._whole(texts))
             return
-        split = [_pieces(t) for t in texts]
+        split = [[t] if any(a in t for a in self.added) else _pieces(t) for t in texts]
         firsts = self._whole([p.pop(0) for p in split])
         if len(self.known) > MAX_PIECES:
-            self.known.clear()
+            self.known, self.earlier = {}, self.known
         pieces = list(chain.from_iterable(split))
         found = list(map(self.known.get, pieces))
         missing = [i for i, ids in enumerate(found) if ids is None]
-        self._learn(list({pieces[i] for i in missing}))
+        new = {pieces[i] for i in missing}
+        again = {p: self.earlier[p] for p in new if p in self.earlier}
+        self.known.update(again)
+        self._learn([p for p in new if p not in again])
         for i in missing:
             found[i] = self.known[pieces[i]]
         at = 0
