@@ -85,13 +85,15 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    shuffled_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Decide how often, and when, each document is trained on.
 
     One row per input row: id, source, size (words), source_size, target (the
     source's), copies (0 to ``max_epochs``), taken (words, repeats counted) and
     times (when each copy is due), sorted by the first of them. Whole documents
-    are taken in a fixed shuffled order of the source, again from the start if
+    are taken in a fixed shuffled order of the source (by a hash of id and text, or of
+    the columns ``shuffled_by``), again from the start if
     the target exceeds the source, until the target is reached to within half a
     document. NULL text has size 0; a NULL source is a source of its own;
     repeated rows are separate documents; an empty table gives an empty result.
@@ -104,7 +106,7 @@ def mix(
             F.col(id_col).alias("id"),
             F.col(source_col).alias("source"),
             F.size(words(F.col(text_col))).cast("long").alias("size"),
-            F.xxhash64(id_col, text_col).alias("h"),
+            F.xxhash64(*(shuffled_by or (id_col, text_col))).alias("h"),
         ),
         "mixing",
     )

@@ -76,6 +76,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(write_table(df, run_dir(spark, job)))
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A key of its own for every row of a table read from files, also where ids are NULL or repeat.
+
+    Keys sort by id, then by a hash of the text, so that the place in the files only
+    tells apart rows that are alike.
+    """
+    return F.struct(
+        F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("hash"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has at most ``max_rows`` rows.
 
