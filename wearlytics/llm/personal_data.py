@@ -6,6 +6,7 @@ themselves give each span's place, so positions need no second table.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -125,10 +126,19 @@ KINDS = (
         0.3,
         "ssn|social security",
     ),
+    # Keys and tokens have no checksum; many different characters, and context, confirm them.
+    Kind(
+        "secret",
+        r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}+",
+        "m rlike '[0-9]' AND m rlike '[A-Za-z]' AND size(array_distinct(split(m, ''))) > 10",
+        0.3,
+        "token|secret|passw|api.?key|credential",
+    ),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARS = 40
+PART_CHARS = 1000
 THRESHOLD = 0.5
 
 _SPAN = "struct<start:int,rank:int,kind:string,stop:int,text:string>"
@@ -150,13 +160,21 @@ def _matches(kind: Kind, rank: int, text: str) -> str:
         f"zip_with(split({text}, {pattern}, -1), regexp_extract_all({text}, {pattern}, 0), "
         "(gap, m) -> struct(gap, m))"
     )
+    # Appending copies the array, so n matches are placed in about sqrt(n) blocks, and then the blocks.
+    width = "cast(ceil(sqrt(size(p))) AS INT)"
+    blocks = f"transform(sequence(1, size(p), {width}), first -> slice(p, first, {width}))"
+    block = (
+        f"aggregate(b, struct(0 AS at, cast(array() AS array<{_SPAN}>) AS spans), "
+        f"(acc, x) -> struct(acc.at + length(x.gap) + length(x.m) AS at, array_append(acc.spans, {span}) AS spans))"
+    )
+    starts = "slice(aggregate(d, array(0), (acc, b) -> array_append(acc, element_at(acc, -1) + b.at)), 1, size(d))"
+    moved = "struct(s.start + by AS start, s.rank AS rank, s.kind AS kind, s.stop + by AS stop, s.text AS text)"
+    joined = f"flatten(zip_with(d, {starts}, (b, by) -> transform(b.spans, s -> {moved})))"
     placed = (
-        f"aggregate(filter({pieces}, x -> x.m IS NOT NULL), "
-        f"struct(0 AS at, cast(array() AS array<{_SPAN}>) AS spans), "
-        f"(acc, x) -> struct(acc.at + length(x.gap) + length(x.m) AS at, array_append(acc.spans, {span}) AS spans), "
-        "acc -> acc.spans)"
+        f"flatten(transform(filter(array(filter({pieces}, x -> x.m IS NOT NULL)), p -> size(p) > 0), "
+        f"p -> element_at(transform(array(transform({blocks}, b -> {block})), d -> {joined}), 1)))"
     )
-    check = kind.check.replace("(m,", "(s.text,").replace("m rlike", "s.text rlike")
+    check = re.sub(r"\bm\b", "s.text", kind.check)
     return f"filter({placed}, s -> {check})"
 
 
@@ -179,15 +197,19 @@ def find_personal_data(
     df = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("__text"))
     found = F.concat(*[F.expr(_matches(k, i, "__text")) for i, k in enumerate(kinds)])
     df = df.select(id_col, "__text", F.array_sort(found).alias("__found"))
+    # Characters far into a text take long to reach, so context is read from parts of it.
+    parts = F.regexp_extract_all("__text", F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0))
+    df = df.withColumn("__parts", F.when(F.size("__found") > 0, parts))
+
+    def characters(at: Column, n: Column) -> Column:
+        part = F.floor(at / PART_CHARS).cast("int")
+        here = [F.coalesce(F.get("__parts", k), F.lit("")) for k in (part, part + 1)]
+        return F.substring(F.concat(*here), at % PART_CHARS + 1, n)
 
     def scored(s: Column) -> Column:
+        before = F.least(s["start"], F.lit(CONTEXT_CHARS))
         near = F.lower(
-            F.concat_ws(
-                " ",
-                F.substring(F.col("__text"), F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                            F.least(s["start"], F.lit(CONTEXT_CHARS))),
-                F.substring(F.col("__text"), s["stop"] + 1, F.lit(CONTEXT_CHARS)),
-            )
+            F.concat_ws(" ", characters(s["start"] - before, before), characters(s["stop"], F.lit(CONTEXT_CHARS)))
         )
         score = F.lit(0.0)
         for i, k in enumerate(kinds):

@@ -70,6 +70,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *counts,
         F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
         personal_data.span_list(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
