@@ -160,6 +160,12 @@ SENTENCES: dict[str, tuple[str, ...]] = {
         "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
         "rights to this software to the public domain worldwide",
     ),
+    "EPL-1.0-name": tuple(_versions("Eclipse Public License", "1.0")),
+    "EPL-2.0-name": tuple(_versions("Eclipse Public License", "2.0")),
+    "BSL-1.0-name": (
+        *_versions("Boost Software License", "1.0"),
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+    ),
     "Unlicense-name": ("The Unlicense", "Unlicense"),
     "Unlicense-free": ("This is free and unencumbered software released into the public domain",),
     "PublicDomain-name": ("This work is in the public domain", "This work has been dedicated to the public domain"),
@@ -191,6 +197,9 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
     ("GPL", ("GPL-name",)),
     ("MPL-1.1", ("MPL-1.1-name",)),
     ("MPL-2.0", ("MPL-2.0-name",)),
+    ("EPL-1.0", ("EPL-1.0-name",)),
+    ("EPL-2.0", ("EPL-2.0-name",)),
+    ("BSL-1.0", ("BSL-1.0-name",)),
     ("CC0-1.0", ("CC0-waiver",)),
     ("CC0-1.0", ("CC0-name",)),
     ("Unlicense", ("Unlicense-free",)),
@@ -201,6 +210,11 @@ RULES: list[tuple[str, tuple[str, ...]]] = [
 ]
 
 
+# Short identifiers, as source files and package descriptions give them.
+for _name, (_id, *_more) in RULES:
+    if not _more and _name != RESERVED:
+        SENTENCES[_id] += tuple(f"{label}: {_name}" for label in ("SPDX-License-Identifier", "License"))
+
 # Sentences may start and end at a line's end, and at a full stop, exclamation or
 # question mark or colon before white space.
 SENTENCE_END = "[.!?:](?!\\S)"
@@ -212,10 +226,10 @@ _INTRODUCTION = (
     "(?:(?:(?!(?:not?|none|nothing|never|neither|if|whether) )\\S++ ){0,12}?"
     "(?:(?:(?:licensed|released|distributed|published|provided|available|offered|shared|licenses this file to you"
     "|you (?:can|may) redistribute it and or modify it) under|subject to) (?:the terms (?:and conditions )?of )?))?"
-    "(?:(?:the|an?) )?"
+    "(?:either (?:of )?)?(?:(?:the|an?) )?"
 )
-_AFTER_INTRODUCTION = "(?<=(?:under|of|to) (?:(?:the|an?) )?)"
-_POINTER = "(?: (?:see|https?)(?: \\S++){1,15}?)?"
+_AFTER_INTRODUCTION = "(?<=(?:under|of|to|either) (?:(?:the|an?) )?)"
+_POINTER = "(?: (?:see|https?|which is available at)(?: \\S++){1,15}?| at your option)?"
 
 
 def normalised(text: Column) -> Column:
@@ -275,12 +289,28 @@ def find_licences(
         open_ones = [F.when(one_line.rlike(f"^{_any_of([w])}$"), i) for w, i in ids.items() if "<>" in w]
         return F.coalesce(F.try_element_at(table, one_line), *open_ones)
 
-    text = normalised(F.coalesce(F.col(text_col), F.lit("")))
+    # "Under A or B" states both. No pattern reaches across two line feeds.
+    names = _any_of(w for w, i in (ids | named).items() if i.endswith("-name") and "<>" not in w)
+    choice = f" or (?:under )?(?=(?:the )?{names}(?![^ \n]))".replace(" ", "[ \n]")
+    text = F.regexp_replace(normalised(F.coalesce(F.col(text_col), F.lit(""))), choice, "\n\nlicensed under ")
     found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), look_up)
     df = docs.select(id_col, found.alias("sentence_ids"))
 
+    def in_order(ids: Sequence[str]) -> str:
+        """A pattern for the ids one after the other; sentences that are no part of the rule may stand between."""
+        parts = [re.escape(i) for i in ids]
+        others = rf"((?:\|(?!(?:{'|'.join(parts)})\|)[^|]+\|)*)"
+        return others.join(rf"\|{p}\|" for p in parts)
+
     order = F.array(
-        *[F.struct(F.lit(name).alias("name"), F.lit("|" + "||".join(ids) + "|").alias("ids")) for name, ids in rules]
+        *[
+            F.struct(
+                F.lit(name).alias("name"),
+                F.lit(in_order(ids)).alias("ids"),
+                F.lit("".join(f"${k}" for k in range(1, len(ids)))).alias("others"),
+            )
+            for name, ids in rules
+        ]
     )
     start = F.struct(
         F.concat(F.lit("|"), F.array_join("sentence_ids", "||"), F.lit("|")).alias("left"),
@@ -289,10 +319,10 @@ def find_licences(
 
     def apply(state: Column, rule: Column) -> Column:
         used = F.struct(
-            F.replace(state["left"], rule["ids"], F.lit("")).alias("left"),
+            F.regexp_replace(state["left"], rule["ids"], rule["others"]).alias("left"),
             F.array_append(state["found"], rule["name"]).alias("found"),
         )
-        return F.when(F.contains(state["left"], rule["ids"]), used).otherwise(state)
+        return F.when(F.regexp_like(state["left"], rule["ids"]), used).otherwise(state)
 
     licences = F.array_distinct(F.aggregate(order, start, apply, lambda state: state["found"]))
     # Beside a licence, reserved rights are part of the copyright line.
