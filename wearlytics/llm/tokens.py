@@ -19,7 +19,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
-MAX_PIECES = 700_000
+MAX_PIECES = 200_000
 CHARS_AT_ONCE = 1_000_000
 SPACE_IN_A_ROW = re.compile(r" (?!\S)")
 
