@@ -1,10 +1,11 @@
 """Find documents that contain benchmark items.
 
 Items are short and documents long, so the two are compared by containment: the
-share of an item's five-word shingles that a document holds. Items are grouped
-by size; each size class has MinHash sketches just long enough that a document
-holding the required share of an item must hold part of its sketch. Documents
-that hold none are done after one pass. The others are checked exactly.
+share of an item's five-word shingles that a document holds. Each item has a
+MinHash sketch just long enough that a document holding the required share of
+the item must hold part of the sketch. Items are partitioned by size, and a
+document is checked exactly against those partitions alone whose sketches it met;
+documents that met none are done after one pass.
 """
 
 from __future__ import annotations
@@ -19,20 +20,20 @@ CONTAINMENT = 0.8
 
 
 def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """Sketch hashes of each item; ``items`` has item_id, h and n (the item's shingles).
+    """Sketch hashes of all items; ``items`` has item_id, h, n (the item's shingles) and size_class.
 
-    Size class c holds the items of 2^c to 2^(c+1)-1 shingles. An item may lack
-    n - ceil(containment * n) shingles and still count, which is most for the
-    largest size of the class; a sketch has one hash more, the smallest ones of
-    the item (bottom-k MinHash).
+    An item may lack n - ceil(containment * n) shingles and still count. Its sketch
+    has one hash more, the smallest ones of the item (bottom-k MinHash). Each hash
+    comes once, with the bits of all size classes that have it in a sketch.
     """
-    largest = F.expr("cast(pow(2, floor(log2(n)) + 1) AS bigint) - 1")
+    # The small difference keeps a product such as 0.55 * 100 from being rounded up to the next whole number.
+    needed = F.ceil(F.lit(containment) * F.col("n") - F.lit(1e-9))
     order = W.partitionBy("item_id").orderBy("h")
     return (
         items.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= largest - F.ceil(F.lit(containment) * largest) + 1)
-        .select("h")
-        .distinct()
+        .where(F.col("place") <= F.col("n") - needed + 1)
+        .groupBy("h")
+        .agg(F.bit_or("size_class").alias("classes"))
     )
 
 
@@ -68,19 +69,21 @@ def find_contaminated(
     )
     shingles = items.select("item_id", F.explode_outer("sh").alias("h")).where("h IS NOT NULL").distinct()
     sizes = shingles.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    # The class of the items with 2^c to 2^(c+1)-1 shingles is bit c.
+    sizes = sizes.withColumn("size_class", F.expr("shiftleft(1L, cast(floor(log2(n)) AS int))"))
     shingles = stored(shingles.join(sizes, "item_id"), "benchmark-shingles")
     sketches = stored(item_sketches(shingles, containment), "benchmark-sketches")
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("__dt")).where("doc_id IS NOT NULL")
     probes = with_shingles(texts, "__dt", "sh").select("doc_id", F.explode_outer("sh").alias("h"))
-    candidates = stored(
-        probes.join(broadcast_if_small(sketches), "h", "left_semi").select("doc_id").distinct(), "candidates"
-    )
-    suspects = texts.join(broadcast_if_small(candidates), "doc_id", "left_semi")
+    met = probes.join(broadcast_if_small(sketches), "h")
+    candidates = stored(met.groupBy("doc_id").agg(F.bit_or("classes").alias("classes")), "candidates")
+    suspects = texts.join(broadcast_if_small(candidates), "doc_id")
     found = (
         with_shingles(suspects, "__dt", "sh")
-        .select("doc_id", F.explode_outer("sh").alias("h"))
+        .select("doc_id", "classes", F.explode_outer("sh").alias("h"))
         .join(broadcast_if_small(shingles), "h")
+        .where(F.col("classes").bitwiseAND(F.col("size_class")) != 0)
         .groupBy("doc_id", "item_id", "n")
         .agg(F.count_distinct("h").alias("n_found"))
     )
