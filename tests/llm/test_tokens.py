@@ -103,5 +103,27 @@ def test_totals_follow_inserts_revisions_and_deletions(spark):
     batch(2, second, deleted=[2, 77, None])
     batch(1, first)
     assert now() == want
+    # It may not change once a later one has taken back what it counted.
+    with pytest.raises(token_totals.ChangedBatch):
+        batch(1, [(1, "a b c d e f", "s", "en")])
+    assert now() == want
     batch(3, [], deleted=[1, 3, 4])
     assert now() == {("s", "en"): (1, 1, 7), (None, None): (0, 0, 0), ("t", "en"): (0, 0, 4)}
+
+
+def test_totals_equal_a_recount_after_random_batches(spark):
+    """Documents come, change and go in batches; the totals are those of the documents that stand at the end."""
+    rng = random.Random(7)
+    store, standing = run_dir(spark, "test-totals"), {}
+    ddl = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
+    for number in range(1, 5):
+        gone = rng.sample(range(60), 8)
+        rows = {i: (i, rng.choice(["a", "b", None]), "en", "t", rng.randint(0, 9)) for i in rng.sample(range(60), 25)}
+        deleted = spark.createDataFrame([(i,) for i in gone], "doc_id int")
+        token_totals.apply_batch(store, number, spark.createDataFrame(list(rows.values()), ddl), deleted)
+        standing = {i: r for i, r in standing.items() if i not in gone} | rows
+    want: dict = {}
+    for _, source, *_, n in standing.values():
+        docs, tokens_ = want.get(source, (0, 0))
+        want[source] = (docs + 1, tokens_ + n)
+    assert {r.source: (r.n_docs, r.n_tokens) for r in token_totals.totals(spark, store).collect()} == want

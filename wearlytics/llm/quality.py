@@ -124,6 +124,23 @@ def passing(docs: DataFrame, policy: Policy, text_col: str = "text") -> DataFram
     return ledger(whole, "__doc", "__body").where(passes(F.col("failed_rules"), policy)).select("__doc.*")
 
 
+def only_rule(failed: Column, policy: Policy) -> Column:
+    """The rule of ``policy`` that alone rejects a document with these failure bits, else NULL."""
+    bits = failed.bitwiseAND(F.lit(policy.mask))
+    return F.coalesce(*[F.when(bits == 1 << i, name) for i, (name, _) in enumerate(RULES)])
+
+
+def without_repeated_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents in which a line with a word occurs again, each such line kept once, at its first place.
+
+    Blank lines go too. Other documents, NULL texts among them, are not returned.
+    """
+    lines = F.filter(F.split(text_col, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
+    found = docs.withColumn("__lines", lines).withColumn("__once", F.array_distinct("__lines"))
+    found = found.where(settled(F.size("__once") < F.size("__lines")))
+    return found.withColumn(text_col, F.array_join("__once", "\n")).drop("__lines", "__once")
+
+
 def ablation(entries: DataFrame, policy: Policy) -> DataFrame:
     """For each rule of ``policy``: documents failing it, and those only it rejects.
 

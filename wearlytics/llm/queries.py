@@ -21,6 +21,7 @@ from wearlytics.llm import (
     token_files,
     token_totals,
 )
+from wearlytics.llm.text import stored
 from wearlytics.session import run_dir
 
 
@@ -39,9 +40,16 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality ledger of all documents, judged under the base and the standard policy."""
+    """All documents judged under the base and the standard policy, with what each rule costs.
+
+    ``only_rule`` is the rule that alone rejects the document, and ``only_rule_docs``
+    how many documents the standard policy would gain without that rule.
+    """
+    entries = stored(quality.ledger(table(spark, folder, "documents")), "quality-ledger")
+    costs = quality.ablation(entries, quality.STANDARD)  # one row per rule
+    costs = costs.select(F.col("rule").alias("only_rule"), F.col("only_this").alias("only_rule_docs"))
     failed = F.col("failed_rules")
-    return quality.ledger(table(spark, folder, "documents")).select(
+    judged = entries.select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -53,7 +61,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "n_lines",
         "failed_rules",
         F.lit(quality.STANDARD.version).alias("policy"),
+        quality.only_rule(failed, quality.STANDARD).alias("only_rule"),
     )
+    return judged.join(F.broadcast(costs), "only_rule", "left").select(*judged.columns, "only_rule_docs")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,12 +99,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_count_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens by source, language and tokenizer, after the documents labelled toxic were taken out again."""
+    """Tokens by source, language and tokenizer, kept current while the corpus is cleaned.
+
+    First all documents are counted. Then those that repeat lines are revised to
+    hold each line once, and at last those labelled toxic are taken out.
+    """
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     store = run_dir(spark, "token-totals")
     token_totals.apply_batch(store, 1, token_totals.count_tokens(docs))
+    token_totals.apply_batch(store, 2, token_totals.count_tokens(quality.without_repeated_lines(docs)))
     none = spark.createDataFrame([], "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint")
-    token_totals.apply_batch(store, 2, none, deleted=labels.where("toxic = 1"))
+    token_totals.apply_batch(store, 3, none, deleted=labels.where("toxic = 1"))
     return token_totals.totals(spark, store)
 
 

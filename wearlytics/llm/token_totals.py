@@ -2,13 +2,15 @@
 
 A batch of new, revised or deleted documents is turned into signed rows: what a
 document counted before is taken back, what it counts now is added. Totals are
-sums of such rows, so a batch costs what it holds, not what the corpus holds.
+sums of such rows, so they are never counted anew.
 
 Store layout under one folder: every run of a batch writes the signed rows of
-each document to ``changes/run=R`` and their sums to ``totals/run=R``, and at
-last adds a line (batch, run) to ``commits``. Readers take the latest committed
-run of each batch, so a run that broke off counts for nothing and a batch that
-runs again takes the place of its earlier run. Nothing is overwritten.
+each document to ``changes/run=R/bucket=B`` and their sums to ``totals/run=R``,
+and at last adds a line (batch, run, digest of the signed rows) to ``commits``.
+Readers take the latest committed run of each batch, so a run that broke off
+counts for nothing and a batch that runs again takes the place of its earlier
+run. Nothing is overwritten. The bucket follows from the document's id, so that a
+small batch looks up what its documents counted before in a few files only.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +30,18 @@ from wearlytics.llm.tokens import TOKENIZER, encoder
 from wearlytics.sources.tables import write_table
 
 GROUP = ("source", "lang", "tokenizer")
-CHANGES = "doc_id {id}, source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint, run string"
+BUCKETS = 64
+NO_ID = -1  # the bucket of rows without an id, which are never looked up
+CHANGES = (
+    "doc_id {id}, source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint, "
+    "run string, bucket int"
+)
 TOTALS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint, added_tokens bigint, run string"
-COMMITS = "batch bigint, run string"
+COMMITS = "batch bigint, run string, digest bigint"
+
+
+class ChangedBatch(ValueError):
+    """An earlier batch came again with other content, after later ones had built on it."""
 
 
 def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER) -> DataFrame:
@@ -49,6 +60,16 @@ def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer: s
     return rows.mapInArrow(each, schema).withColumn("tokenizer", F.lit(tokenizer))
 
 
+def _bucket(doc_id: Column) -> Column:
+    return F.when(doc_id.isNull(), NO_ID).otherwise(F.pmod(F.xxhash64(doc_id), F.lit(BUCKETS)).cast("int"))
+
+
+def _digest(rows: DataFrame) -> int:
+    """A number that is the same for the same rows in any order."""
+    one = F.shiftrightunsigned(F.xxhash64("doc_id", *GROUP, "n_docs", "n_tokens"), 1).cast("decimal(38,0)")
+    return int(rows.agg(F.coalesce(F.sum(one), F.lit(0)) % (1 << 62)).first()[0])
+
+
 def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The rows under ``path``, none if nothing has been written yet."""
     try:
@@ -87,8 +108,9 @@ def apply_batch(
     repeated rows with one doc_id count as the row with the most tokens, then the
     greatest source and language.
 
-    Earlier rows of documents that the batch does not name are never shuffled
-    with its texts: only ids and counts travel.
+    Of earlier batches, only the ids and counts in the buckets of this batch's
+    documents are read. An earlier batch may run again after later ones if it holds
+    the same as before; otherwise ``ChangedBatch`` is raised and the totals stay.
     """
     spark = counted.sparkSession
     counted = stored(counted, "token-counts")  # read several times below; the texts are tokenized once
@@ -99,30 +121,42 @@ def apply_batch(
     nameless = counted.where("doc_id IS NULL").select(
         "doc_id", "source", "lang", "tokenizer", F.lit(1).cast("long").alias("n_docs"), "n_tokens"
     )
+    named = ids_known.select("doc_id")
+    if deleted is not None:
+        deleted = deleted.select(F.col("doc_id").cast(id_type)).where("doc_id IS NOT NULL").distinct()
+        named = named.union(deleted)
+    buckets = [r[0] for r in named.select(_bucket(F.col("doc_id"))).distinct().collect()]  # at most BUCKETS numbers
     past = _committed(spark, store, "changes", CHANGES.format(id=id_type), before=batch)
     standing = (
-        past.where("doc_id IS NOT NULL")
+        past.where(F.col("bucket").isin(buckets))
         .groupBy("doc_id", *GROUP)
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
         .where("n_docs <> 0")
     )
     gone = now.select("doc_id", "tokenizer")
     if deleted is not None:
-        every = standing.join(deleted.select("doc_id").distinct(), "doc_id", "left_semi")
+        every = standing.join(deleted, "doc_id", "left_semi")
         gone = gone.union(every.select("doc_id", "tokenizer")).distinct()
     taken_back = standing.join(gone, ["doc_id", "tokenizer"], "left_semi").select(
         "doc_id", *GROUP, (-F.col("n_docs")).alias("n_docs"), (-F.col("n_tokens")).alias("n_tokens")
     )
     run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = write_table(now.unionByName(nameless).unionByName(taken_back), f"{store}/changes/run={run}")
+    signed = now.unionByName(nameless).unionByName(taken_back).withColumn("bucket", _bucket(F.col("doc_id")))
+    path = write_table(signed.hint("rebalance", F.col("bucket")), f"{store}/changes/run={run}", ("bucket",))
     written = spark.read.schema(CHANGES.format(id=id_type)).parquet(path)
+    digest = _digest(written)
+    log = _stored(spark, f"{store}/commits", COMMITS)
+    if not log.where(F.col("batch") > batch).isEmpty():
+        last = log.where(F.col("batch") == batch).sort(F.desc("run")).first()
+        if last is None or last.digest != digest:
+            raise ChangedBatch(f"batch {batch} differs from what later batches have built on; give it a new number")
     sums = written.groupBy(*GROUP).agg(
         F.sum("n_docs").alias("n_docs"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.greatest("n_tokens", F.lit(0))).alias("added_tokens"),
     )
     write_table(sums, f"{store}/totals/run={run}")
-    spark.createDataFrame([(batch, run)], COMMITS).coalesce(1).write.mode("append").parquet(f"{store}/commits")
+    spark.createDataFrame([(batch, run, digest)], COMMITS).coalesce(1).write.mode("append").parquet(f"{store}/commits")
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
