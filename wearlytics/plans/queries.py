@@ -356,7 +356,11 @@ def approx_daily_steps_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, d: str, table: str) -> DataFrame:
-    return streaming.read_export_stream(spark, d, table, file_filter=f"{table}.parquet")
+    """The export ``<table>.parquet`` as a stream, whether it is one file or a folder of part files.
+
+    Spark streams a single file only by a pattern, so the braces make the name one.
+    """
+    return streaming.read_export_stream(spark, f"{d}/{table}.{{parquet}}", table)
 
 
 def stream_hourly_ingest(spark: SparkSession, d: str) -> DataFrame:
