@@ -122,3 +122,20 @@ def test_empty_inputs_give_no_rows(spark):
     assert usage.wear_band_share(a, s).count() == 0
     assert usage.usage_tier_share(s).count() == 0
     assert act.weekday_profile(a, s).count() == 0
+
+
+def _tasks(df):
+    """How many tasks made rows of ``df``."""
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def _busy_day(spark):
+    """One user-day with 5,000 activity rows, all in one partition, and three sleep rows."""
+    a = activity(spark, [(1, 3, n, 2000, None) for n in range(5000)]).coalesce(1)
+    return a, sleep(spark, [(1, 3, 400), (1, 3, 410), (1, 3, None)])
+
+
+def test_several_tasks_join_the_rows_of_one_busy_day(spark):
+    joined = act.activity_with_sleep(*_busy_day(spark))
+    assert joined.count() == joined.distinct().count() == 15_000
+    assert _tasks(joined) > 1

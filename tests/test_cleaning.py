@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import raw_activity, raw_hourly, raw_sleep
 from tests.compare import assert_same_rows, spark_rows
 from wearlytics.operators import cleaning
-from wearlytics.operators.relational import change_column, delete_where, expand_rows, filter_in
+from wearlytics.operators.relational import change_column, delete_where, expand_rows, filter_in, join_spread
 from wearlytics.schemas import RAW_HOURLY
 from wearlytics.sources.exports import raw_table
 
@@ -143,3 +143,14 @@ def test_hourly_quarantine_report_groups_unreadable_text_by_shape(spark):
     assert (iso["n_rows"], iso["n_users"], iso["n_texts"], iso["example"]) == (4, 2, 3, "2025-03-03T07:00")
     assert got["a" * 300 + "9"]["example"] == long_junk
     assert got[""]["n_rows"] == 1
+
+
+def test_join_spread_finds_every_pair_of_keys_with_many_rows(spark):
+    # Key 1 is large on both sides, 2 and 3 on one; rows repeat, and no null key has a partner.
+    many = [(1, i % 7) for i in range(20)] + [(2, 0)] * 9 + [(3, 1), (4, 1), (None, 1), (None, 1)]
+    few = [(1, i % 5) for i in range(11)] + [(2, None)] + [(3, i) for i in range(8)] + [(5, 1), (None, 1)]
+    left, right = spark.createDataFrame(many, "k int, a int"), spark.createDataFrame(few, "k int, b int")
+    want = sorted((k, a, str(b)) for k, a in many for j, b in few if k is not None and k == j)
+    spread = join_spread(left, right, ["k"], tile_rows=3)
+    assert spread.columns == ["k", "a", "b"]
+    assert sorted((k, a, str(b)) for k, a, b in spread.collect()) == want
