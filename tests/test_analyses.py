@@ -139,3 +139,9 @@ def test_several_tasks_join_the_rows_of_one_busy_day(spark):
     joined = act.activity_with_sleep(*_busy_day(spark))
     assert joined.count() == joined.distinct().count() == 15_000
     assert _tasks(joined) > 1
+
+
+def test_several_tasks_pair_the_steps_and_sleep_of_one_busy_day(spark):
+    pairs = act.steps_sleep_pairs(*_busy_day(spark))
+    assert pairs.count() == pairs.distinct().count() == 15_000
+    assert _tasks(pairs) > 1
