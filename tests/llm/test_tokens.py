@@ -38,6 +38,22 @@ def test_pieces_give_the_ids_of_the_whole_text(parts):
     assert np.frombuffer(next(encoder().encode([text])), "<u4").tolist() == whole(text)
 
 
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from(["a", "Wort", "é", "α", "²", "7", "\u0301", " ", "\n", "\r", ".", ",", "!!", "(", "_", "-", "'", "'s", "\0", "\x85"])))
+def test_cutting_off_punctuation_leaves_the_ids_alone(parts):
+    text = "".join(parts)
+    assert np.frombuffer(next(encoder().encode([text])), "<u4").tolist() == whole(text)
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_follows(monkeypatch):
+    own = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER))
+    encoded, library = [], own._whole
+    monkeypatch.setattr(own, "_whole", lambda texts: encoded.extend(texts) or library(texts))
+    text = " ".join(word + mark for mark in ["", ".", ",", "!!", ":", ")", "%%%", ";"] for word in ["weather", "Straße", "station"])
+    assert np.frombuffer(next(own.encode([text])), "<u4").tolist() == whole(text)
+    assert "".join(encoded).count("station") == 1
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, codec.MAX_ID), max_size=300), st.integers(1, 40))
 def test_blocks_round_trip(ids, times):

@@ -46,8 +46,8 @@ class Model:
         # Expected ids with the confidence in the lowest three bits.
         self.after_one = np.zeros(alphabet, np.int32)
         self.after_two = np.zeros(1 << max(8, min(20, n.bit_length())), np.int32)
-        self.last = np.zeros(lanes, np.int32)
-        self.place = np.zeros(lanes, np.int64)
+        self.last = np.zeros(lanes, np.intp)
+        self.place = np.zeros(lanes, np.intp)
         # By the two confidences: expectations that failed, came true for order 1, for order 2.
         self.outcomes = np.tile(np.array([8, 1, 1], np.int64), ((SURE + 1) ** 2, 1))
         self.seen: list[np.ndarray] = []
@@ -75,42 +75,39 @@ class Model:
 
     def expect(self) -> None:
         """Look up the expected ids of every lane and their weights."""
-        self.entry1, self.entry2 = self.after_one[self.last], self.after_two[self.place]
-        self.id1, self.id2 = self.entry1 >> 3, self.entry2 >> 3
-        self.sure = ((self.entry2 & SURE) << 3) | (self.entry1 & SURE)
-        self.w0, self.w1, self.w2 = self.weight0[self.sure], self.weight1[self.sure], self.weight2[self.sure]
+        entry1, entry2 = _at(self.after_one, self.last), _at(self.after_two, self.place)
+        self.id1, self.id2 = entry1 >> 3, entry2 >> 3
+        self.sure1, self.sure2 = entry1 & SURE, entry2 & SURE
+        self.sure = ((self.sure2 << 3) | self.sure1).astype(np.intp)
+        self.w0, self.w1, self.w2 = (_at(w, self.sure) for w in (self.weight0, self.weight1, self.weight2))
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids' intervals in the mixture."""
-        start = self.w0 * self.below[ids] + self.w1 * (self.id1 < ids) + self.w2 * (self.id2 < ids)
-        return start, self.w0 * self.width[ids] + self.w1 * (self.id1 == ids) + self.w2 * (self.id2 == ids)
-
-    def find(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids whose intervals hold the given points, with the start and width of those intervals."""
-        start1, width1 = self.interval(self.id1)
-        start2, width2 = self.interval(self.id2)
-        past1, past2 = at >= start1 + width1, at >= start2 + width2
-        first = (at >= start1) & ~past1
-        ids, start, width = (
-            np.where(first, a, b) for a, b in ((self.id1, self.id2), (start1, start2), (width1, width2))
-        )
-        rest = np.flatnonzero(~first & ((at < start2) | past2))
+        self.ids, places = ids, ids.astype(np.intp)
+        self.hit1, self.hit2 = self.id1 == ids, self.id2 == ids
+        start = self.w0 * _at(self.below, places) + self.w1 * (self.id1 < ids) + self.w2 * (self.id2 < ids)
+        return start, self.w0 * _at(self.width, places) + self.w1 * self.hit1 + self.w2 * self.hit2
+
+    def find(self, at: np.ndarray) -> np.ndarray:
+        """The ids whose intervals hold the given points."""
         if self.owner is None:
             self.owner = np.repeat(np.arange(self.alphabet, dtype=np.int32), self.width)
-        w0, before = self.w0[rest], self.w1[rest] * past1[rest] + self.w2[rest] * past2[rest]
-        found = self.owner[(at[rest] - before) // w0]
-        ids[rest], start[rest], width[rest] = found, w0 * self.below[found] + before, w0 * self.width[found]
-        return ids, start, width
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Take in one id of every lane."""
-        hit1, hit2 = self.id1 == ids, self.id2 == ids
-        fresh = ids << 3
-        self.after_one[self.last] = np.where(hit1, np.minimum(self.entry1 + 1, fresh | SURE), fresh)
-        self.after_two[self.place] = np.where(hit2, np.minimum(self.entry2 + 1, fresh | SURE), fresh)
+        # An expected id's own weight lies at the start of its interval. Without
+        # those two stretches, the points are those of the order-0 distribution.
+        start1 = self.w0 * _at(self.below, self.id1.astype(np.intp)) + self.w2 * (self.id2 < self.id1)
+        start2 = self.w0 * _at(self.below, self.id2.astype(np.intp)) + self.w1 * (self.id1 <= self.id2)
+        within1 = np.minimum(np.maximum(at - start1, 0), self.w1)
+        within2 = np.minimum(np.maximum(at - start2, 0), self.w2)
+        return _at(self.owner, ((at - within1 - within2) // self.w0).astype(np.intp))
+
+    def learn(self) -> None:
+        """Take in the ids, one of every lane, whose intervals were asked for last."""
+        ids, fresh = self.ids.astype(np.intp), self.ids << 3
+        self.after_one[self.last] = fresh + np.minimum(self.sure1 + 1, SURE) * self.hit1
+        self.after_two[self.place] = fresh + np.minimum(self.sure2 + 1, SURE) * self.hit2
         self.seen.append(ids)
-        self.judged.append(self.sure * 3 + np.where(hit2, 2, hit1))
-        pair = self.last.astype(np.int64) * 0x9E3779B1 + ids.astype(np.int64) * 0x85EBCA6B
+        self.judged.append(self.sure * 3 + np.maximum(self.hit1.view(np.int8), self.hit2.view(np.int8) << 1))
+        pair = self.last * 0x9E3779B1 + ids * 0x85EBCA6B
         self.place = (pair >> 7) & (len(self.after_two) - 1)
         self.last = ids
         self.steps += 1
@@ -118,6 +115,11 @@ class Model:
             self.refresh()
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places within the table, in about half the time."""
+    return table.take(places, mode="clip")
+
+
 def _narrow(low: np.ndarray, span: np.ndarray, start: np.ndarray, width: np.ndarray) -> np.ndarray:
     """Narrow every lane's range to an interval, in place; the lanes that must shift out a word."""
     step = span >> np.uint64(MIX_BITS)
@@ -158,7 +160,7 @@ def encode(ids: np.ndarray) -> bytes:
         full = _narrow(low, span, *model.interval(now))
         sent.append(_shift(low, span, full).astype(np.uint32))
         senders.append(full.astype(np.uint16))
-        model.learn(now)
+        model.learn()
     every = np.arange(lanes, dtype=np.uint16)
     sent += [(low >> S32).astype(np.uint32), (low & LOW32).astype(np.uint32)]
     senders += [every, every]
@@ -194,12 +196,13 @@ def decode(block: bytes) -> np.ndarray:
     for step in range(steps):
         model.expect()
         share = span >> np.uint64(MIX_BITS)
-        ids, start, width = model.find((offset // share).astype(np.int32))
+        ids = model.find((offset // share).astype(np.int32))
+        start, width = model.interval(ids)
         offset -= share * start.astype(np.uint64)
         full = _narrow(low, span, start, width)
         _shift(low, span, full)
         offset[full] = (offset[full] << S32) | words[following[full]]
         following[full] += 1
         table[step] = ids
-        model.learn(ids)
+        model.learn()
     return np.ascontiguousarray(table.T).reshape(-1)[:n]

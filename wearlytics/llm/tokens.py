@@ -1,9 +1,9 @@
 """Token ids of texts, with the ids of words that occur again kept at hand.
 
-A byte-level BPE tokenizer splits text before every space that a word follows
-and encodes the pieces one by one, so a piece has the same ids wherever it
-stands. Encoding each distinct piece once gives the same ids as encoding the
-whole text, several times faster.
+A byte-level BPE tokenizer splits text before every space that a word follows,
+and between letters and punctuation, and encodes the pieces one by one, so a
+piece has the same ids wherever it stands. Encoding each distinct piece once
+gives the same ids as encoding the whole text, several times faster.
 """
 
 from __future__ import annotations
@@ -19,9 +19,16 @@ import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
-MAX_PIECES = 200_000
-CHARS_AT_ONCE = 1_000_000
+MAX_PIECES = 350_000
+CHARS_AT_ONCE = 300_000
 SPACE_IN_A_ROW = re.compile(r" (?!\S)")
+# Marks a piece that no space stands before; texts that hold this character are encoded whole.
+GLUED = "\0"
+LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Punctuation right after a letter. The apostrophe is left out, as "'s" and the like are pieces of their own.
+AFTER_LETTER = re.compile(rf"[!-&(-/:-@\[-`{{-~\n](?<=[{LETTER}].)", re.DOTALL)
+# A single line break before a letter. Of several, the split depends on what follows.
+LINE_END = re.compile(rf"\n(?<=[!-~]\n)(?=[{LETTER}])")
 
 
 class Encoder:
@@ -52,7 +59,10 @@ class Encoder:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Keep the ids of each piece with a space before it; they are encoded many to a text."""
+        """Keep the ids of each piece. Those with a space before them are encoded many to a text."""
+        glued = [p for p in pieces if p[:1] == GLUED]
+        self.known.update(zip(glued, [ids.tobytes() for ids in self._whole([p[1:] for p in glued])]))
+        pieces = [p for p in pieces if p[:1] != GLUED]
         for at in range(0, len(pieces), 100):
             some = pieces[at : at + 100]
             line = "".join([" " + p for p in some])
@@ -81,27 +91,25 @@ class Encoder:
         if not self.by_piece:
             yield from map(np.ndarray.tobytes, self._whole(texts))
             return
-        split = [[t] if any(a in t for a in self.added) else _pieces(t) for t in texts]
+        split = [[t] if GLUED in t or any(a in t for a in self.added) else _pieces(t) for t in texts]
         firsts = self._whole([p.pop(0) for p in split])
         if len(self.known) > MAX_PIECES:
             self.known, self.earlier = {}, self.known
-        pieces = list(chain.from_iterable(split))
-        found = list(map(self.known.get, pieces))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        new = {pieces[i] for i in missing}
+        new = set(chain.from_iterable(split)).difference(self.known)
         again = {p: self.earlier[p] for p in new if p in self.earlier}
         self.known.update(again)
         self._learn([p for p in new if p not in again])
-        for i in missing:
-            found[i] = self.known[pieces[i]]
-        at = 0
+        ids_of = self.known.__getitem__
         for first, rest in zip(firsts, split):
-            yield first.tobytes() + b"".join(found[at : at + len(rest)])
-            at += len(rest)
+            yield first.tobytes() + b"".join(map(ids_of, rest))
 
 
 def _pieces(text: str) -> list[str]:
-    """``text`` cut at the spaces that a word follows; those spaces are left out."""
+    """``text`` cut at the spaces that a word follows, which are left out, and around punctuation.
+
+    A piece that no space stands before starts with ``GLUED``, save the first.
+    """
+    text = AFTER_LETTER.sub(f" {GLUED}\\g<0>", LINE_END.sub(f"\n {GLUED}", text))
     parts = text.split(" ")
     if not SPACE_IN_A_ROW.search(text):
         return parts
