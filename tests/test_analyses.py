@@ -83,6 +83,21 @@ def test_time_of_day_means_over_days(spark):
     assert [(r["time_of_day"], r["n_rows"], r["avg_steps"]) for r in rows] == [("08:00:00", 2, 200.0)]
 
 
+def test_daily_steps_count_repeated_and_odd_times_once(spark):
+    import datetime as dt
+
+    at = [(8, 0, 0), (8, 0, 0), (8, 30, 0), (8, 30, 1), (9, 30, 0), (0, 0, 0), (23, 59, 59)]
+    rows = [(1, dt.datetime(2025, 3, 9, *t), 10) for t in at]
+    rows += [(1, None, 5), (2, None, 5), (2, dt.datetime(2025, 3, 9, 2), None), (None, dt.datetime(1969, 12, 31, 23), 7)]
+    h = spark.createDataFrame(rows, "Id long, Date_time timestamp_ntz, StepTotal int")
+    got = {tuple(r) for r in hourly.daily_steps_from_hourly(h).collect()}
+    assert got == {
+        (1, dt.date(2025, 3, 9), 7, 6, 70),
+        (2, dt.date(2025, 3, 9), 1, 1, None),
+        (None, dt.date(1969, 12, 31), 1, 1, 7),
+    }
+
+
 def test_correlation_and_regression_edges(spark):
     a = spark.createDataFrame([(1, 2), (2, 4), (3, None)], "TotalSteps int, Calories int")
     r = {x["pair"]: x for x in act.metric_correlations(

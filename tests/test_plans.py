@@ -6,7 +6,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from wearlytics.operators import hourly
 from wearlytics.plans import queries as q
 
 PLANNED = [
@@ -27,6 +29,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffled_rows(df) -> list[int]:
+    """Rows that each shuffle of ``df`` wrote, the last shuffle first."""
+    df.collect()
+    found, plans = [], [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        p = plans.pop()
+        kind = p.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(p.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(p.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                found.append(p.metrics().apply("shuffleRecordsWritten").value())
+            plans += [p.children().apply(i) for i in range(p.children().size())]
+    return found
+
+
 @pytest.mark.parametrize("name", PLANNED)
 def test_plan_is_jvm_only_and_has_no_cartesian_product(spark, data_dir, name):
     plan = _plan(getattr(q, name)(spark, os.path.join(data_dir, "sf0.001")))
@@ -55,12 +75,22 @@ def test_activity_level_share_joins_once(spark, data_dir):
     assert joins == 1
 
 
+def test_daily_steps_shuffle_a_row_per_user_day_rather_than_per_hour(spark):
+    """Made-up hours of 5 users over 10 whole days, five days in each partition."""
+    hours = spark.range(0, 5 * 240, 1, 2).select(
+        (F.col("id") % 5).alias("Id"),
+        F.expr("timestamp_ntz'2025-03-01 00:00:00' + make_dt_interval(0, cast(id div 5 as int))").alias("Date_time"),
+        F.lit(10).alias("StepTotal"),
+    )
+    days = hourly.daily_steps_from_hourly(hours)
+    assert {(r.hourly_rows, r.distinct_hours, r.steps) for r in days.collect()} == {(24, 24, 240)}
+    assert _shuffled_rows(days) == [50, 50]
+
+
 def test_hot_user_partition_is_split_in_the_wear_detail_join(spark):
     """One made-up user holding a third of the activity rows: the row-level join splits its partition."""
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
     from wearlytics.operators import usage
 
     settings = {
