@@ -19,8 +19,13 @@ WHITESPACE = " \t\n\x0b\f\r"
 # Accepted forms. Year has four digits; the other fields one or two.
 YMD_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-YMD_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-MDY_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} [AaPp][Mm]$"
+# Time forms allow white space around them, so that hour text need not be stripped
+# first; a 12-hour clock reads 1 to 12.
+YMD_TIME = rf"^[{WHITESPACE}]*[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}[{WHITESPACE}]*$"
+MDY_TIME = (
+    rf"^[{WHITESPACE}]*([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}) "
+    rf"(0?[1-9]|1[0-2]):([0-9]{{1,2}}):([0-9]{{1,2}}) [AaPp][Mm][{WHITESPACE}]*$"
+)
 
 # Full English weekday names, Monday first (Spark's weekday() is 0 for Monday).
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -39,7 +44,6 @@ def strip_text(c: Column | str) -> Column:
 MDY_DATE_TO_YMD = "$3-$1-$2"
 MDY_TIME_TO_YMD = "$3-$1-$2 $4:$5:$6"
 _MDY_DATE_GROUPS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_MDY_TIME_GROUPS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}) [AaPp][Mm]$"
 
 
 def parse_date_text(c: Column | str) -> Column:
@@ -74,19 +78,17 @@ def parse_hour_text(c: Column | str) -> Column:
 
     Any other text, a field out of range, blank or NULL gives NULL. The form is
     checked with a regular expression and the fields are read by Spark's
-    zone-free cast to ``timestamp_ntz``. A 12-hour clock reading (1 to 12) is
-    read as that hour and then shifted: 12 AM is midnight, 1 PM is 13:00.
+    zone-free cast to ``timestamp_ntz``, which skips surrounding white space as
+    the expressions do. A 12-hour clock reading is read as that hour and then
+    shifted: 12 AM is midnight, 1 PM is 13:00.
     """
-    t = strip_text(c)
-    ymd = t.try_cast("timestamp_ntz")
-    clock = F.regexp_replace(t, _MDY_TIME_GROUPS, MDY_TIME_TO_YMD).try_cast("timestamp_ntz")
-    h = F.hour(clock)
-    pm = F.upper(F.substring(t, -2, 2)) == F.lit("PM")
-    shift = F.pmod(h, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0)) - h
-    mdy = F.when(h.between(1, 12), clock + F.make_dt_interval(hours=shift))
+    t = _col(c)
+    clock = F.regexp_replace(t, MDY_TIME, MDY_TIME_TO_YMD).try_cast("timestamp_ntz")
+    twelve, pm = t.contains(" 12:"), F.upper(t).contains("PM")
+    shift = F.when(pm & ~twelve, 12).when(twelve & ~pm, -12).otherwise(0)
     return (
-        F.when(t.rlike(YMD_TIME), ymd)
-        .when(t.rlike(MDY_TIME), mdy)
+        F.when(t.rlike(YMD_TIME), t.try_cast("timestamp_ntz"))
+        .when(t.rlike(MDY_TIME), clock + F.make_dt_interval(hours=shift))
         .cast("timestamp_ntz")
     )
 
